@@ -73,3 +73,31 @@ def write_sink_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     for date in ("2024-03-15", "2024-03-16"):
         write_sink(feed.where(F.col("TECHNICAL_DATE") == date), {"format": "json", "path": path, "mode": "overwrite"})
     return read_source(spark, {"format": "json", "path": path, "schema": feed.schema})
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) stating each result -----------
+
+FORMAT_ROUND_TRIP_SQL = """
+SELECT f.*, t.source_format FROM firm_current f CROSS JOIN (VALUES ('json'), ('orc'), ('parquet')) t(source_format)
+"""
+
+PIPE_TEXT_ROUND_TRIP_SQL = """
+SELECT CAST(ID AS VARCHAR) AS ID, COD_INMATRICULARE, DENUMIRE, DATA_INMATRICULARE, EUID, CUI,
+       CAST(ID_FORMA_JURIDICA AS VARCHAR) AS ID_FORMA_JURIDICA, CAST(ID_TIP_SOCIETATE AS VARCHAR) AS ID_TIP_SOCIETATE,
+       CAST(ID_MOD_ADMIN AS VARCHAR) AS ID_MOD_ADMIN
+FROM firm_current
+"""
+
+REPLACED_TABLE_SQL = "SELECT * EXCLUDE (TECHNICAL_DATE) FROM firm_landing_v2 WHERE TECHNICAL_DATE = '2024-03-18'"
+
+PARTITIONED_LANDING_SQL = "SELECT * FROM firm_landing"
+
+OVERWRITTEN_SINK_SQL = "SELECT * FROM firm_landing_v2 WHERE TECHNICAL_DATE = '2024-03-16'"
+
+REFERENCE_SQL = {
+    "read_source_formats": FORMAT_ROUND_TRIP_SQL,
+    "read_csv_raw": PIPE_TEXT_ROUND_TRIP_SQL,
+    "overwrite_table": REPLACED_TABLE_SQL,
+    "ingest_landing_partitioned": PARTITIONED_LANDING_SQL,
+    "write_sink_overwrite": OVERWRITTEN_SINK_SQL,
+}

@@ -130,3 +130,69 @@ def audit_stamp_summary(spark: SparkSession, folder: str) -> DataFrame:
 def preview_firms(spark: SparkSession, folder: str) -> DataFrame:
     """The first 20 firm snapshot rows by ID (NULLs last), ties broken by the other columns."""
     return preview(read_table(spark, folder, "firm_current"), 20, ["ID"])
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) stating each result -----------
+
+FIRM_COLUMNS = "ID, COD_INMATRICULARE, DENUMIRE, DATA_INMATRICULARE, EUID, CUI, ID_FORMA_JURIDICA, ID_TIP_SOCIETATE, ID_MOD_ADMIN"
+
+FEED_ROWS_FOR_DATE_SQL = "SELECT * FROM firm_landing WHERE TECHNICAL_DATE = '2024-03-12'"
+
+DELTA_WITHOUT_LOAD_DATE_SQL = f"SELECT {FIRM_COLUMNS} FROM firm_landing WHERE TECHNICAL_DATE = '2024-03-12'"
+
+RETAINED_FIRMS_SQL = f"""
+SELECT c.* FROM firm_current c
+WHERE c.ID IS NULL OR NOT EXISTS (
+  SELECT 1 FROM firm_landing d WHERE d.TECHNICAL_DATE = '2024-03-12' AND d.ID = c.ID)
+"""
+
+UPSERTED_FIRMS_SQL = RETAINED_FIRMS_SQL + f"UNION ALL {DELTA_WITHOUT_LOAD_DATE_SQL}"
+
+V2_DELTA_ON_FIRM_SCHEMA_SQL = """
+SELECT ID, COD_INMATRICULARE, Denumire AS DENUMIRE, DATA_INMATRICULARE, CAST(NULL AS VARCHAR) AS EUID, CUI,
+       CAST(ID_FORMA_JURIDICA AS INTEGER) AS ID_FORMA_JURIDICA, ID_TIP_SOCIETATE, ID_MOD_ADMIN, COD_CAEN, STARE
+FROM firm_landing_v2 WHERE TECHNICAL_DATE = '2024-03-18'
+"""
+
+WIDENED_FIRMS_SQL = "SELECT *, CAST(NULL AS VARCHAR) AS COD_CAEN, CAST(NULL AS VARCHAR) AS STARE FROM firm_current"
+
+UPSERTED_V2_FIRMS_SQL = f"""
+SELECT c.*, CAST(NULL AS VARCHAR) AS COD_CAEN, CAST(NULL AS VARCHAR) AS STARE FROM firm_current c
+WHERE c.ID IS NULL OR NOT EXISTS (
+  SELECT 1 FROM firm_landing_v2 d WHERE d.TECHNICAL_DATE = '2024-03-18' AND d.ID = c.ID)
+UNION ALL {V2_DELTA_ON_FIRM_SCHEMA_SQL}
+"""
+
+DERIVED_FIRM_COLUMNS_SQL = """
+SELECT ID, COD_INMATRICULARE, trim(DENUMIRE, ' ') AS DENUMIRE, DATA_INMATRICULARE, EUID, CUI, ID_FORMA_JURIDICA,
+       ID_TIP_SOCIETATE, coalesce(ID_MOD_ADMIN, 0) AS ID_MOD_ADMIN, CAST(length(trim(DENUMIRE, ' ')) AS INTEGER) AS NAME_LEN
+FROM firm_current
+"""
+
+MAJORITY_FLAG_SQL = "SELECT ID, FIRMA_ID, COTA_PARTICIPARE, COTA_PARTICIPARE >= 50 AS majority FROM admin_current"
+
+AUDIT_STAMP_SUMMARY_SQL = """
+SELECT count(*) AS row_count, count(*) AS stamped, CAST(1 AS BIGINT) AS distinct_stamps, true AS in_window FROM firm_landing
+"""
+
+FIRM_PREVIEW_SQL = """
+SELECT * FROM firm_current
+ORDER BY ID NULLS LAST, COD_INMATRICULARE NULLS LAST, DENUMIRE NULLS LAST, DATA_INMATRICULARE NULLS LAST,
+         EUID NULLS LAST, CUI NULLS LAST, ID_FORMA_JURIDICA NULLS LAST, ID_TIP_SOCIETATE NULLS LAST, ID_MOD_ADMIN NULLS LAST
+LIMIT 20
+"""
+
+REFERENCE_SQL = {
+    "upsert_by_key": UPSERTED_FIRMS_SQL,
+    "retain_unmatched": RETAINED_FIRMS_SQL,
+    "load_date_rows": FEED_ROWS_FOR_DATE_SQL,
+    "delta_without_load_date": DELTA_WITHOUT_LOAD_DATE_SQL,
+    "merge_into_empty_current": DELTA_WITHOUT_LOAD_DATE_SQL,
+    "evolve_added_columns": WIDENED_FIRMS_SQL,
+    "evolve_missing_columns": V2_DELTA_ON_FIRM_SCHEMA_SQL,
+    "upsert_changed_feed": UPSERTED_V2_FIRMS_SQL,
+    "derive_columns": DERIVED_FIRM_COLUMNS_SQL,
+    "predicate_flag": MAJORITY_FLAG_SQL,
+    "audit_timestamp": AUDIT_STAMP_SUMMARY_SQL,
+    "preview_rows": FIRM_PREVIEW_SQL,
+}

@@ -51,3 +51,53 @@ def malformed_lines(lines: DataFrame, expected_fields: int = REGISTER_FIELD_COUN
 def extract_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Extract lines with a field count other than nine, for review before loading."""
     return malformed_lines(read_table(spark, folder, "extract_lines"))
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) stating each result -----------
+
+
+def _iso_sql(col: str) -> str:
+    return f"(regexp_full_match({col}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({col}, '%Y-%m-%d') IS NOT NULL)"
+
+
+MARCH_MERGE_OUTCOMES_SQL = f"""
+WITH delta AS (
+  SELECT TECHNICAL_DATE AS d, ID FROM firm_landing
+  WHERE TECHNICAL_DATE LIKE '2024-03-%' AND {_iso_sql('TECHNICAL_DATE')}),
+cur_n AS (SELECT count(*) AS n FROM firm_current),
+cur_keys AS (SELECT ID, count(*) AS m FROM firm_current WHERE ID IS NOT NULL GROUP BY ID),
+per AS (SELECT d, count(*) AS delta_rows, count(*) FILTER (WHERE ID IS NULL) AS null_key_delta_rows FROM delta GROUP BY d),
+keys AS (
+  SELECT dk.d, sum(coalesce(ck.m, 0)) AS replaced_rows, count(ck.m) AS updated_keys,
+         count(*) FILTER (WHERE ck.m IS NULL) AS inserted_keys
+  FROM (SELECT DISTINCT d, ID FROM delta WHERE ID IS NOT NULL) dk LEFT JOIN cur_keys ck ON dk.ID = ck.ID GROUP BY dk.d)
+SELECT per.d AS TECHNICAL_DATE, CAST(delta_rows AS BIGINT) AS delta_rows, CAST(n AS BIGINT) AS current_rows,
+       CAST(n - coalesce(replaced_rows, 0) AS BIGINT) AS retained_rows, CAST(coalesce(replaced_rows, 0) AS BIGINT) AS replaced_rows,
+       CAST(coalesce(updated_keys, 0) AS BIGINT) AS updated_keys, CAST(coalesce(inserted_keys, 0) AS BIGINT) AS inserted_keys,
+       CAST(null_key_delta_rows AS BIGINT) AS null_key_delta_rows,
+       CAST(n - coalesce(replaced_rows, 0) + delta_rows AS BIGINT) AS result_rows
+FROM per LEFT JOIN keys ON per.d = keys.d CROSS JOIN cur_n
+"""
+
+LANDING_INVENTORY_SQL = f"""
+WITH rows AS (
+  SELECT 'firm_landing' AS table_name, TECHNICAL_DATE, ID FROM firm_landing
+  UNION ALL SELECT 'firm_landing_v2', TECHNICAL_DATE, ID FROM firm_landing_v2
+  UNION ALL SELECT 'admin_landing', TECHNICAL_DATE, ID FROM admin_landing)
+SELECT table_name, TECHNICAL_DATE, count(*) AS row_count, count(*) FILTER (WHERE ID IS NULL) AS null_key_rows,
+       count(DISTINCT ID) AS distinct_keys, coalesce({_iso_sql('TECHNICAL_DATE')}, false) AS is_iso_date
+FROM rows GROUP BY table_name, TECHNICAL_DATE
+"""
+
+MALFORMED_EXTRACT_LINES_SQL = """
+WITH l AS (SELECT FILE_NAME, LINE_NO, regexp_replace(LINE, '\\r$', '') AS LINE FROM extract_lines WHERE LINE_NO > 1),
+c AS (SELECT *, regexp_replace(LINE, '"[^"]*("|$)', '', 'g') AS bare FROM l WHERE LINE <> '')
+SELECT FILE_NAME, LINE_NO, CAST(length(bare) - length(replace(bare, '|', '')) + 1 AS INTEGER) AS field_count, LINE
+FROM c WHERE length(bare) - length(replace(bare, '|', '')) + 1 <> 9
+"""
+
+REFERENCE_SQL = {
+    "merge_outcome_counts": MARCH_MERGE_OUTCOMES_SQL,
+    "landing_partition_inventory": LANDING_INVENTORY_SQL,
+    "extract_malformed_lines": MALFORMED_EXTRACT_LINES_SQL,
+}

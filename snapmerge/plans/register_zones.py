@@ -255,3 +255,124 @@ def merge_without_current_table(spark: SparkSession, folder: str) -> DataFrame:
         [("rc", "firma", error is not None, staged, error)],
         "database string, table_name string, failed boolean, staging_written boolean, error string",
     )
+
+
+# ---- reference SQL (DuckDB, tables as views under their names) stating each result -----------
+
+_F = "ID, COD_INMATRICULARE, DENUMIRE, DATA_INMATRICULARE, EUID, CUI, ID_FORMA_JURIDICA, ID_TIP_SOCIETATE, ID_MOD_ADMIN"
+_ISO = "(regexp_full_match(TECHNICAL_DATE, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(TECHNICAL_DATE, '%Y-%m-%d') IS NOT NULL)"
+
+
+def _upsert_sql(current: str, landing: str, date: str, columns: str) -> str:
+    return f"""
+SELECT c.* FROM {current} c
+WHERE c.ID IS NULL OR NOT EXISTS (SELECT 1 FROM {landing} d WHERE d.TECHNICAL_DATE = '{date}' AND d.ID = c.ID)
+UNION ALL SELECT {columns} FROM {landing} WHERE TECHNICAL_DATE = '{date}'"""
+
+
+_ADMIN = "ID, FIRMA_ID, NUME, FUNCTIE, DATA_NUMIRE, COTA_PARTICIPARE, CETATENIE"
+_V2_AS_FIRM = (
+    "ID, COD_INMATRICULARE, Denumire, DATA_INMATRICULARE, CAST(NULL AS VARCHAR), CUI, "
+    "CAST(ID_FORMA_JURIDICA AS INTEGER), ID_TIP_SOCIETATE, ID_MOD_ADMIN, COD_CAEN, STARE"
+)
+
+STAGED_TABLES_CTE = f"""
+WITH rc_firma AS ({_upsert_sql('firm_current', 'firm_landing', STAGING_DATE, _F)}),
+rc_admin AS ({_upsert_sql('admin_current', 'admin_landing', STAGING_DATE, _ADMIN)}),
+common_firma AS ({_upsert_sql("(SELECT *, CAST(NULL AS VARCHAR) AS COD_CAEN, CAST(NULL AS VARCHAR) AS STARE FROM firm_current)", 'firm_landing_v2', STAGING_DATE, _V2_AS_FIRM)})
+"""
+
+STAGING_PROFILE_SQL = STAGED_TABLES_CTE + """
+SELECT 'rc' AS database, 'firma' AS table_name, count(*) AS row_count, count(DISTINCT ID) AS key_count, count(*) FILTER (WHERE ID IS NULL) AS null_key_rows FROM rc_firma
+UNION ALL SELECT 'rc', 'administratori', count(*), count(DISTINCT ID), count(*) FILTER (WHERE ID IS NULL) FROM rc_admin
+UNION ALL SELECT 'common', 'firma', count(*), count(DISTINCT ID), count(*) FILTER (WHERE ID IS NULL) FROM common_firma
+"""
+
+COMMITTED_TABLES_SQL = STAGED_TABLES_CTE + """
+SELECT 'rc' AS database, 'firma' AS table_name, count(*) AS row_count, CAST(9 AS INTEGER) AS column_count, true AS equals_staging FROM rc_firma
+UNION ALL SELECT 'rc', 'administratori', count(*), CAST(7 AS INTEGER), true FROM rc_admin
+UNION ALL SELECT 'common', 'firma', count(*), CAST(11 AS INTEGER), true FROM common_firma
+"""
+
+SELECTED_COMMIT_SQL = STAGED_TABLES_CTE + """
+SELECT 'rc' AS database, 'firma' AS table_name, count(*) AS row_count, true AS equals_staging FROM rc_firma
+UNION ALL SELECT 'rc', 'administratori', (SELECT count(*) FROM admin_current), false
+UNION ALL SELECT 'common', 'firma', count(*), true FROM common_firma
+"""
+
+ONE_DATE_SNAPSHOT_SQL = _upsert_sql("firm_current", "firm_landing", "2024-03-12", _F)
+
+SECOND_DATE_STAGING_SQL = _upsert_sql("firm_current", "firm_landing", "2024-03-13", _F)
+
+REPEATED_DATE_SNAPSHOT_SQL = ONE_DATE_SNAPSHOT_SQL + f"""
+UNION ALL SELECT {_F} FROM firm_landing WHERE TECHNICAL_DATE = '2024-03-12' AND ID IS NULL"""
+
+ADMIN_SNAPSHOT_SQL = _upsert_sql("admin_current", "admin_landing", STAGING_DATE, _ADMIN)
+
+MARCH_REPLAY_SQL = f"""
+WITH m AS (SELECT * FROM firm_landing WHERE TECHNICAL_DATE LIKE '2024-03-%' AND {_ISO}),
+last AS (SELECT ID, max(TECHNICAL_DATE) AS d FROM m WHERE ID IS NOT NULL GROUP BY ID)
+SELECT {_F} FROM firm_current c WHERE c.ID IS NULL OR NOT EXISTS (SELECT 1 FROM last WHERE last.ID = c.ID)
+UNION ALL SELECT {_F} FROM m WHERE ID IS NULL
+UNION ALL SELECT m.ID, COD_INMATRICULARE, DENUMIRE, DATA_INMATRICULARE, EUID, CUI, ID_FORMA_JURIDICA, ID_TIP_SOCIETATE, ID_MOD_ADMIN
+  FROM m JOIN last ON m.ID = last.ID AND m.TECHNICAL_DATE = last.d
+"""
+
+BACKFILL_SQL = f"""
+WITH m AS (SELECT * FROM firm_landing WHERE TECHNICAL_DATE LIKE '2024-03-%' AND {_ISO}),
+f AS (SELECT * FROM firm_landing WHERE TECHNICAL_DATE BETWEEN '2024-02-19' AND '2024-02-28' AND {_ISO}),
+last_f AS (SELECT ID, max(TECHNICAL_DATE) AS d FROM f WHERE ID IS NOT NULL GROUP BY ID),
+last_m AS (SELECT ID, max(TECHNICAL_DATE) AS d FROM m WHERE ID IS NOT NULL AND ID NOT IN (SELECT ID FROM last_f) GROUP BY ID)
+SELECT {_F} FROM firm_current c
+  WHERE c.ID IS NULL OR NOT EXISTS (SELECT 1 FROM last_m WHERE last_m.ID = c.ID UNION ALL SELECT 1 FROM last_f WHERE last_f.ID = c.ID)
+UNION ALL SELECT {_F} FROM m WHERE ID IS NULL
+UNION ALL SELECT {_F} FROM f WHERE ID IS NULL
+UNION ALL SELECT m.ID, COD_INMATRICULARE, DENUMIRE, DATA_INMATRICULARE, EUID, CUI, ID_FORMA_JURIDICA, ID_TIP_SOCIETATE, ID_MOD_ADMIN
+  FROM m JOIN last_m ON m.ID = last_m.ID AND m.TECHNICAL_DATE = last_m.d
+UNION ALL SELECT f.ID, COD_INMATRICULARE, DENUMIRE, DATA_INMATRICULARE, EUID, CUI, ID_FORMA_JURIDICA, ID_TIP_SOCIETATE, ID_MOD_ADMIN
+  FROM f JOIN last_f ON f.ID = last_f.ID AND f.TECHNICAL_DATE = last_f.d
+"""
+
+SCHEMA_CHANGE_CYCLES_SQL = f"""
+WITH s1 AS ({_upsert_sql('firm_current', 'firm_landing', '2024-03-14', _F)})
+SELECT s1.*, CAST(NULL AS VARCHAR) AS COD_CAEN, CAST(NULL AS VARCHAR) AS STARE FROM s1
+WHERE s1.ID IS NULL OR NOT EXISTS (SELECT 1 FROM firm_landing_v2 d WHERE d.TECHNICAL_DATE = '2024-03-15' AND d.ID = s1.ID)
+UNION ALL SELECT {_V2_AS_FIRM} FROM firm_landing_v2 WHERE TECHNICAL_DATE = '2024-03-15'
+"""
+
+ZONE_COUNTS_SQL = f"""
+SELECT 'landing' AS zone, count(*) AS row_count, CAST(10 AS INTEGER) AS column_count FROM firm_landing
+UNION ALL SELECT 'current', count(*), CAST(9 AS INTEGER) FROM firm_current
+UNION ALL SELECT 'staging', count(*), CAST(9 AS INTEGER) FROM ({ONE_DATE_SNAPSHOT_SQL})
+"""
+
+PENDING_PARTITIONS_SQL = """
+SELECT * FROM (
+  SELECT 'rc' AS database, 'firma' AS table_name, count(*) AS partition_rows FROM firm_landing WHERE TECHNICAL_DATE = '2024-03-08'
+  UNION ALL SELECT 'rc', 'administratori', count(*) FROM admin_landing WHERE TECHNICAL_DATE = '2024-03-08'
+  UNION ALL SELECT 'common', 'firma', count(*) FROM firm_landing_v2 WHERE TECHNICAL_DATE = '2024-03-08')
+WHERE partition_rows > 0
+"""
+
+STAGED_COUNTS_SQL = STAGED_TABLES_CTE + """
+SELECT 'rc' AS database, 'firma' AS table_name, count(*) AS row_count FROM rc_firma
+UNION ALL SELECT 'rc', 'administratori', count(*) FROM rc_admin
+UNION ALL SELECT 'common', 'firma', count(*) FROM common_firma
+"""
+
+REFERENCE_SQL = {
+    "merge_landing_to_staging": STAGING_PROFILE_SQL,
+    "commit_staged_to_current": COMMITTED_TABLES_SQL,
+    "commit_selected_tables": SELECTED_COMMIT_SQL,
+    "load_one_date": ONE_DATE_SNAPSHOT_SQL,
+    "merge_twice_before_commit": SECOND_DATE_STAGING_SQL,
+    "repeat_load_date": REPEATED_DATE_SNAPSHOT_SQL,
+    "admin_snapshot_upsert": ADMIN_SNAPSHOT_SQL,
+    "replay_month_in_date_order": MARCH_REPLAY_SQL,
+    "backfill_late_dates": BACKFILL_SQL,
+    "two_cycle_with_schema_change": SCHEMA_CHANGE_CYCLES_SQL,
+    "scan_table_zones": ZONE_COUNTS_SQL,
+    "pending_tables": PENDING_PARTITIONS_SQL,
+    "staged_tables": STAGED_COUNTS_SQL,
+    "empty_partition_merge": "SELECT * FROM admin_current",
+}
