@@ -26,7 +26,18 @@ def multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
 
 
 def equals_as_multiset(a: DataFrame, b: DataFrame) -> DataFrame:
-    """One-row DataFrame with a boolean ``equal``: same columns and the same rows as a multiset."""
+    """One-row DataFrame: ``rows_a`` (row count of ``a``) and ``equal`` (same columns and the same
+    rows as a multiset), computed together in one aggregation job."""
     if not same_columns(a, b):
-        return a.sparkSession.range(1).select(F.lit(False).alias("equal"))
-    return multiset_difference(a, b).agg((F.count(F.lit(1)) == 0).alias("equal"))
+        return a.select(F.count(F.lit(1)).alias("rows_a"), F.lit(False).alias("equal")).groupBy().agg(
+            F.sum("rows_a").cast("bigint").alias("rows_a"), F.first("equal").alias("equal")
+        )
+    cols = [F.col(f"`{c}`") for c in a.columns]
+    tagged = a.select(*cols, F.lit(1).alias("__w")).unionAll(b.select(*cols, F.lit(-1).alias("__w")))
+    per_row = tagged.groupBy(*cols).agg(
+        F.sum("__w").alias("__diff"), F.sum(F.when(F.col("__w") == 1, 1).otherwise(0)).alias("__copies_a")
+    )
+    return per_row.agg(
+        F.coalesce(F.sum("__copies_a"), F.lit(0)).cast("bigint").alias("rows_a"),
+        (F.count(F.when(F.col("__diff") != 0, 1)) == 0).alias("equal"),
+    )

@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from snapmerge.functions.dates import check_load_date
 from snapmerge.functions.derive import derive_columns
 from snapmerge.operators.merge import DEFAULT_DATE_COL, DEFAULT_KEYS, delta_for, upsert
-from snapmerge.plans.catalog import Resource, logical_databases, pending_tables, quote, staged_tables
+from snapmerge.plans.catalog import (
+    LogicalDatabase,
+    Resource,
+    has_partition,
+    logical_databases,
+    pending_tables,
+    quote,
+    staged_tables,
+)
 from snapmerge.sources.readers import read_source
 from snapmerge.sources.writers import save_table, write_sink
 
@@ -53,7 +61,7 @@ def plan_merge(
     new_columns_as_string: bool = False,
 ) -> DataFrame:
     """The staged snapshot of one table for one date, as a lazy plan (nothing is written)."""
-    if not spark.catalog.tableExists(resource.table, resource.db.current):
+    if not spark.catalog.tableExists(resource.current):
         raise MissingCurrentTable(f"current table {resource.db.current}.{resource.table} does not exist")
     current = spark.table(resource.current)
     delta = delta_for(spark.table(resource.landing), date, date_col)
@@ -120,11 +128,20 @@ def run_cycle(
     new_columns_as_string: bool = False,
     prefix: str = "",
 ) -> bool:
-    """Merge one table for one date and publish it. Returns False when the date has no partition."""
-    staged = merge_databases(spark, [database], date, keys, date_col, new_columns_as_string, prefix, [table])
-    if not staged:
+    """Merge one table for one date and publish it. Returns False when the date has no partition.
+
+    The table is addressed directly, so no catalog listing runs; the partition check reads
+    metadata only.
+    """
+    check_load_date(date)
+    res = Resource(LogicalDatabase(database, prefix), table)
+    if not has_partition(spark, res, date, date_col):
         return False
-    commit_staged(spark, [database], [table], prefix)
+    staged = plan_merge(spark, res, date, keys, date_col, new_columns_as_string)
+    _ensure_database(spark, res.db.staging)
+    save_table(staged, res.staging, "overwrite")
+    _ensure_database(spark, res.db.current)
+    save_table(spark.table(res.staging), res.current, "overwrite")
     return True
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmerge.functions.dates import is_iso_date
-from snapmerge.operators.compare import equals_as_multiset, same_columns
+from snapmerge.operators.compare import equals_as_multiset
 from snapmerge.operators.reports import key_profile
 from snapmerge.plans.catalog import (
     LogicalDatabase,
@@ -75,8 +75,9 @@ def _equality_rows(reg: Register, resources: Sequence[Resource], with_columns: b
     rows = []
     for r in resources:
         cur, stg = reg.spark.table(r.current), reg.spark.table(r.staging)
-        equal = bool(equals_as_multiset(cur, stg).first()["equal"])
-        row = [r.db.name, r.table, cur.count()]
+        result = equals_as_multiset(cur, stg).first()
+        equal = bool(result["equal"])
+        row = [r.db.name, r.table, int(result["rows_a"])]
         if with_columns:
             row.append(len(cur.columns))
         rows.append((*row, equal))
@@ -250,7 +251,7 @@ def merge_without_current_table(spark: SparkSession, folder: str) -> DataFrame:
         merge_databases(spark, ["rc"], "2024-03-12", ["ID"], prefix=reg.prefix)
     except MissingCurrentTable as exc:
         error = str(exc)
-    staged = spark.catalog.tableExists("firma", res.db.staging)
+    staged = spark.catalog.tableExists(res.staging)
     return spark.createDataFrame(
         [("rc", "firma", error is not None, staged, error)],
         "database string, table_name string, failed boolean, staging_written boolean, error string",
