@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -33,6 +34,21 @@ from snapmerge.sources.writers import save_table, write_sink
 
 Keys = Sequence[str] | Mapping[str, Sequence[str]]
 
+# Tables written at the same time by one job. Each write is a distributed Spark job; running a few
+# at once keeps executors busy when tables are small, without changing any table's result.
+DEFAULT_TABLE_PARALLELISM = 4
+
+
+def write_all(writes: Sequence[Callable[[], None]], parallelism: int = DEFAULT_TABLE_PARALLELISM) -> None:
+    """Run independent table writes, up to ``parallelism`` at a time; re-raise the first failure."""
+    if parallelism <= 1 or len(writes) <= 1:
+        for w in writes:
+            w()
+        return
+    with ThreadPoolExecutor(max_workers=min(parallelism, len(writes))) as pool:
+        for f in [pool.submit(w) for w in writes]:
+            f.result()
+
 
 class MissingCurrentTable(RuntimeError):
     """A landing table has no current table. Treating it as empty would stage the delta alone
@@ -77,6 +93,7 @@ def merge_databases(
     new_columns_as_string: bool = False,
     prefix: str = "",
     tables: Sequence[str] | None = None,
+    parallelism: int = DEFAULT_TABLE_PARALLELISM,
 ) -> list[Resource]:
     """Stage the upsert of ``date`` for every landing table of ``databases`` holding that date.
 
@@ -91,9 +108,9 @@ def merge_databases(
     if tables is not None:
         found = [r for r in found if r.table in set(tables)]
     plans = [(r, plan_merge(spark, r, date, _keys_for(keys, r.table), date_col, new_columns_as_string)) for r in found]
-    for r, staged in plans:
-        _ensure_database(spark, r.db.staging)
-        save_table(staged, r.staging, "overwrite")
+    for db in {r.db.staging for r in found}:
+        _ensure_database(spark, db)
+    write_all([lambda r=r, staged=staged: save_table(staged, r.staging, "overwrite") for r, staged in plans], parallelism)
     return found
 
 
@@ -102,6 +119,7 @@ def commit_staged(
     databases: Sequence[str],
     tables: Sequence[str] | None = None,
     prefix: str = "",
+    parallelism: int = DEFAULT_TABLE_PARALLELISM,
 ) -> list[Resource]:
     """Publish staging tables: each ``d_temp.t`` replaces ``d_current.t``, data and schema.
 
@@ -112,9 +130,9 @@ def commit_staged(
     logical_databases(databases, prefix)
     found = staged_tables(spark, databases, prefix, tables)
     plans = [(r, spark.table(r.staging)) for r in found]
-    for r, staged in plans:
-        _ensure_database(spark, r.db.current)
-        save_table(staged, r.current, "overwrite")
+    for db in {r.db.current for r in found}:
+        _ensure_database(spark, db)
+    write_all([lambda r=r, staged=staged: save_table(staged, r.current, "overwrite") for r, staged in plans], parallelism)
     return found
 
 

@@ -8,6 +8,7 @@ and returns what it reads back. The output names databases by their logical name
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,14 @@ from snapmerge.plans.catalog import (
     scan_table,
     staged_tables,
 )
-from snapmerge.plans.jobs import MissingCurrentTable, commit_staged, merge_databases, replay_dates, run_cycle
+from snapmerge.plans.jobs import (
+    DEFAULT_TABLE_PARALLELISM,
+    MissingCurrentTable,
+    commit_staged,
+    merge_databases,
+    replay_dates,
+    run_cycle,
+)
 from snapmerge.plans.tables import REGISTER_LAYOUT, load_register, read_table
 from snapmerge.sources.writers import ingest_table, overwrite_table
 from snapmerge.workspace import scratch_folder, unique_tag
@@ -72,15 +80,16 @@ def _equality_rows(reg: Register, resources: Sequence[Resource], with_columns: b
     The comparisons run as distributed jobs; only one count and one flag per table reach the
     driver, where they form the small report.
     """
-    rows = []
-    for r in resources:
+    def check(r: Resource) -> tuple:
         cur, stg = reg.spark.table(r.current), reg.spark.table(r.staging)
         result = equals_as_multiset(cur, stg).first()
-        equal = bool(result["equal"])
         row = [r.db.name, r.table, int(result["rows_a"])]
         if with_columns:
             row.append(len(cur.columns))
-        rows.append((*row, equal))
+        return (*row, bool(result["equal"]))
+
+    with ThreadPoolExecutor(max_workers=max(1, min(DEFAULT_TABLE_PARALLELISM, len(resources)))) as pool:
+        rows = list(pool.map(check, resources))
     schema = "database string, table_name string, row_count bigint, " + ("column_count int, " if with_columns else "") + "equals_staging boolean"
     return reg.spark.createDataFrame(rows, schema)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from snapmerge.plans.catalog import LogicalDatabase, Resource, create_zones
+from snapmerge.plans.jobs import write_all
 from snapmerge.sources.writers import ingest_table, overwrite_table
 
 
@@ -34,7 +35,7 @@ def load_register(
     Landing tables are written partitioned by ``date_col``, which registers one catalog partition
     per load-date value; current tables are plain Parquet tables. Returns the loaded resources.
     """
-    out = []
+    out, writes = [], []
     created = set()
     for db_name, table, landing, current in layout:
         db = LogicalDatabase(db_name, prefix)
@@ -42,7 +43,8 @@ def load_register(
             create_zones(spark, db, location)
             created.add(db_name)
         res = Resource(db, table)
-        ingest_table(spark, read_table(spark, folder, landing), res.landing, date_col)
-        overwrite_table(read_table(spark, folder, current), res.current)
+        writes.append(lambda res=res, landing=landing: ingest_table(spark, read_table(spark, folder, landing), res.landing, date_col))
+        writes.append(lambda res=res, current=current: overwrite_table(read_table(spark, folder, current), res.current))
         out.append(res)
+    write_all(writes)
     return out
