@@ -8,7 +8,6 @@ a merge always starts from the current snapshot and a commit always copies the w
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -177,10 +176,11 @@ def published_dates(spark: SparkSession, progress_path: str, database: str, tabl
 
 
 def record_published(spark: SparkSession, progress_path: str, database: str, table: str, date: str) -> None:
-    """Append one published date to the progress log."""
-    spark.createDataFrame(
-        [(database, table, date, _dt.datetime.now())], PROGRESS_SCHEMA
-    ).coalesce(1).write.mode("append").json(progress_path)
+    """Append one published date to the progress log (one tiny JSON file)."""
+    spark.sql(
+        "SELECT :db AS database, :t AS table_name, :d AS load_date, current_timestamp() AS published_at",
+        args={"db": database, "t": table, "d": date},
+    ).write.mode("append").json(progress_path)
 
 
 def replay_dates(

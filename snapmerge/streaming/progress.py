@@ -7,8 +7,6 @@ succeeds and skipped when the same batch or date comes again.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -29,5 +27,5 @@ def record_done(spark: SparkSession, log_path: str, scope: str, items: list[str]
     """Append items to the log in one small file."""
     if not items:
         return
-    now = _dt.datetime.now()
-    spark.createDataFrame([(scope, i, now) for i in items], LOG_SCHEMA).coalesce(1).write.mode("append").json(log_path)
+    rows = spark.createDataFrame([(i,) for i in items], "item string") if len(items) > 1 else spark.sql("SELECT :i AS item", args={"i": items[0]})
+    rows.select(F.lit(scope).alias("scope"), "item", F.current_timestamp().alias("done_at")).write.mode("append").json(log_path)
