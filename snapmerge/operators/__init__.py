@@ -11,7 +11,7 @@ from snapmerge.operators.merge import (
     upsert,
 )
 from snapmerge.operators.preview import preview, show_preview
-from snapmerge.operators.reports import approx_changed_keys, key_profile, landing_partition_inventory, merge_outcome_counts
+from snapmerge.operators.reports import approx_changed_keys, key_collisions, key_profile, landing_partition_inventory, merge_outcome_counts
 
 __all__ = [
     "DEFAULT_DATE_COL",
@@ -19,6 +19,7 @@ __all__ = [
     "approx_changed_keys",
     "delta_for",
     "equals_as_multiset",
+    "key_collisions",
     "key_profile",
     "landing_partition_inventory",
     "load_date_rows",

@@ -143,3 +143,36 @@ def key_profile(df: DataFrame, key: str = "ID") -> DataFrame:
         F.countDistinct(F.col(f"`{k}`")).cast("bigint").alias("key_count"),
         F.count(F.when(F.col(f"`{k}`").isNull(), 1)).cast("bigint").alias("null_key_rows"),
     )
+
+
+def key_collisions(
+    landing: DataFrame,
+    keys: str | Sequence[str] = DEFAULT_KEYS,
+    date_col: str = DEFAULT_DATE_COL,
+) -> DataFrame:
+    """Per load date, non-NULL keys that occur in more than one landing row.
+
+    Output: the date, the key columns, ``copies`` (rows with that key on that date) and
+    ``distinct_images`` (different row images among them). Such a key replaces its snapshot rows
+    with all of its copies, so several distinct images usually point at a feed problem.
+
+    The distinct images are counted in two aggregations: rows are first reduced to one per
+    (date, key, image), spread over all tasks by the image, then counted per (date, key) with
+    partial aggregation, so a key that fills a large share of a date never lands whole in one task.
+    """
+    key_list = _keys(keys)
+    lk = [resolve_column(landing, k) for k in key_list]
+    dcol = resolve_column(landing, date_col)
+    others = [c for c in landing.columns if c not in lk and c != dcol]
+    image = F.struct(*[F.col(f"`{c}`") for c in others]).alias("__image")
+    group = [F.col(f"`{dcol}`")] + [F.col(f"`{k}`") for k in lk]
+    per_image = (
+        landing.where(~_any_null(lk))
+        .groupBy(*group, image)
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    return (
+        per_image.groupBy(*group)
+        .agg(F.sum("__n").cast("bigint").alias("copies"), F.count(F.lit(1)).cast("bigint").alias("distinct_images"))
+        .where(F.col("copies") > 1)
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapmerge.functions.dates import is_iso_date
 from snapmerge.functions.text import field_count, strip_carriage_return
-from snapmerge.operators.reports import approx_changed_keys, landing_partition_inventory, merge_outcome_counts
+from snapmerge.operators.reports import approx_changed_keys, key_collisions, landing_partition_inventory, merge_outcome_counts
 from snapmerge.plans.tables import read_table
 
 LANDING_FEEDS = ("firm_landing", "firm_landing_v2", "admin_landing")
@@ -31,6 +31,11 @@ def approx_changed_keys_per_date(spark: SparkSession, folder: str) -> DataFrame:
     return approx_changed_keys(read_table(spark, folder, "firm_landing"))
 
 
+def firm_key_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load-date value of the firm feed: firm IDs sent more than once, with their distinct images."""
+    return key_collisions(read_table(spark, folder, "firm_landing"), ["ID"])
+
+
 def malformed_lines(lines: DataFrame, expected_fields: int = REGISTER_FIELD_COUNT) -> DataFrame:
     """Data lines of delimited files that do not hold exactly ``expected_fields`` fields.
 
@@ -96,7 +101,15 @@ SELECT FILE_NAME, LINE_NO, CAST(length(bare) - length(replace(bare, '|', '')) +
 FROM c WHERE length(bare) - length(replace(bare, '|', '')) + 1 <> 9
 """
 
+FIRM_KEY_COLLISIONS_SQL = """
+SELECT TECHNICAL_DATE, ID, count(*) AS copies,
+       count(DISTINCT (COD_INMATRICULARE, DENUMIRE, DATA_INMATRICULARE, EUID, CUI, ID_FORMA_JURIDICA, ID_TIP_SOCIETATE, ID_MOD_ADMIN)) AS distinct_images
+FROM firm_landing WHERE ID IS NOT NULL
+GROUP BY TECHNICAL_DATE, ID HAVING count(*) > 1
+"""
+
 REFERENCE_SQL = {
+    "merge_key_collisions": FIRM_KEY_COLLISIONS_SQL,
     "merge_outcome_counts": MARCH_MERGE_OUTCOMES_SQL,
     "landing_partition_inventory": LANDING_INVENTORY_SQL,
     "extract_malformed_lines": MALFORMED_EXTRACT_LINES_SQL,

@@ -26,6 +26,7 @@ QUERIES = {
     "merge_outcome_counts": landing_reports.march_merge_outcomes,
     "landing_partition_inventory": landing_reports.landing_inventory,
     "extract_malformed_lines": landing_reports.extract_malformed_lines,
+    "merge_key_collisions": landing_reports.firm_key_collisions,
     "merge_landing_to_staging": register_zones.merge_landing_to_staging,
     "commit_staged_to_current": register_zones.commit_staged_to_current,
     "commit_selected_tables": register_zones.commit_selected_tables,
@@ -82,7 +83,7 @@ def test_query_matches_reference_sql(spark, sf001, name):
     check(spark, sf001, name, QUERIES[name])
 
 
-@pytest.mark.parametrize("name", ["upsert_by_key", "merge_outcome_counts", "landing_partition_inventory", "extract_malformed_lines", "upsert_changed_feed", "read_csv_raw"])
+@pytest.mark.parametrize("name", ["upsert_by_key", "merge_key_collisions", "merge_outcome_counts", "landing_partition_inventory", "extract_malformed_lines", "upsert_changed_feed", "read_csv_raw"])
 def test_query_on_odd_rows(spark, data_root, name):
     check(spark, os.path.join(data_root, "odd"), name, QUERIES[name])
 
