@@ -64,7 +64,11 @@ def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return out
 
 
-def _profile_rows(reg: Register, resources: Sequence[Resource], zone: str) -> DataFrame:
+def key_profile_report(reg: Register, resources: Sequence[Resource], zone: str) -> DataFrame:
+    """Per table of one zone: row_count, key_count (distinct non-NULL IDs) and null_key_rows.
+
+    Each table contributes a one-row aggregate; the union stays lazy and runs as one job.
+    """
     frames = [
         key_profile(reg.spark.table(r.qualified(zone))).select(
             F.lit(r.db.name).alias("database"), F.lit(r.table).alias("table_name"), "row_count", "key_count", "null_key_rows"
@@ -74,7 +78,7 @@ def _profile_rows(reg: Register, resources: Sequence[Resource], zone: str) -> Da
     return _union_all(frames)
 
 
-def _equality_rows(reg: Register, resources: Sequence[Resource], with_columns: bool) -> DataFrame:
+def equality_report(reg: Register, resources: Sequence[Resource], with_columns: bool) -> DataFrame:
     """Per table: current's row count and whether current equals staging (columns and multiset).
 
     The comparisons run as distributed jobs; only one count and one flag per table reach the
@@ -98,7 +102,7 @@ def merge_landing_to_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the 2024-03-18 upsert of every landing table holding that date; profile staging."""
     reg = Register(spark, folder, label="merge-to-staging")
     staged = merge_databases(spark, DATABASES, STAGING_DATE, ["ID"], prefix=reg.prefix)
-    return _profile_rows(reg, staged, "staging")
+    return key_profile_report(reg, staged, "staging")
 
 
 def commit_staged_to_current(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +110,7 @@ def commit_staged_to_current(spark: SparkSession, folder: str) -> DataFrame:
     reg = Register(spark, folder, label="commit")
     merge_databases(spark, DATABASES, STAGING_DATE, ["ID"], prefix=reg.prefix)
     committed = commit_staged(spark, DATABASES, prefix=reg.prefix)
-    return _equality_rows(reg, committed, with_columns=True)
+    return equality_report(reg, committed, with_columns=True)
 
 
 def commit_selected_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +118,7 @@ def commit_selected_tables(spark: SparkSession, folder: str) -> DataFrame:
     reg = Register(spark, folder, label="commit-selected")
     merge_databases(spark, DATABASES, STAGING_DATE, ["ID"], prefix=reg.prefix)
     commit_staged(spark, DATABASES, tables=["firma"], prefix=reg.prefix)
-    return _equality_rows(reg, reg.resources, with_columns=False)
+    return equality_report(reg, reg.resources, with_columns=False)
 
 
 FIRM_ONLY = (REGISTER_LAYOUT[0],)

@@ -41,7 +41,9 @@ def extract_file_stream(
     return df.select(*[F.col(f"`{c}`") for c in columns], date_from_compact(compact).alias(date_col))
 
 
-def _start(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
+def start_query(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
+    """Start a configured stream writer: process what is available and stop, run on a fixed
+    processing-time trigger, or run continuously with Spark's default trigger."""
     if available_now:
         return writer.trigger(availableNow=True).start()
     if processing_time:
@@ -74,7 +76,7 @@ def start_extract_ingest(
         record_done(batch.sparkSession, log, table, [str(batch_id)])
 
     writer = stream.writeStream.option("checkpointLocation", f"{checkpoint.rstrip('/')}/stream").foreachBatch(append_batch)
-    return _start(writer, available_now, processing_time)
+    return start_query(writer, available_now, processing_time)
 
 
 def start_pipeline_stream(
@@ -108,4 +110,4 @@ def start_pipeline_stream(
         .option("checkpointLocation", checkpoint)
         .option("path", output_path)
     )
-    return _start(writer, available_now, processing_time)
+    return start_query(writer, available_now, processing_time)

@@ -13,7 +13,7 @@ from snapmerge.functions.dates import is_iso_date
 from snapmerge.operators.merge import DEFAULT_DATE_COL, DEFAULT_KEYS, upsert
 from snapmerge.plans.catalog import Resource
 from snapmerge.sources.writers import save_table
-from snapmerge.streaming.files import _start
+from snapmerge.streaming.files import start_query
 from snapmerge.streaming.progress import done_items, record_done
 
 
@@ -79,4 +79,4 @@ def start_landing_upsert(
 
     stream = spark.readStream.format(source_format).schema(schema).load(source_dir)
     writer = stream.writeStream.option("checkpointLocation", f"{root}/stream").foreachBatch(merge_batch)
-    return _start(writer, available_now, processing_time)
+    return start_query(writer, available_now, processing_time)
