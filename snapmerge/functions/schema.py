@@ -66,8 +66,8 @@ def merged_columns(
     """Plan the merged schema of ``current`` and ``delta``.
 
     Shared columns keep the snapshot's name and type. Delta-only columns keep their own type, or
-    become strings when ``new_columns_as_string`` is set (the behaviour of older loaders, which
-    padded every new column with a string NULL). Nested columns whose types differ are rejected:
+    become strings when ``new_columns_as_string`` is set (for tables whose added columns have
+    always been stored as text). Nested columns whose types differ are rejected:
     Spark casts structs by position, which would silently mix up renamed fields.
     """
     if sensitive is None:

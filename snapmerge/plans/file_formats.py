@@ -75,7 +75,7 @@ def write_sink_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     return read_source(spark, {"format": "json", "path": path, "schema": feed.schema})
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) stating each result -----------
+# ---- SQL stating each expected result (DuckDB, tables as views under their names) ---------
 
 FORMAT_ROUND_TRIP_SQL = """
 SELECT f.*, t.source_format FROM firm_current f CROSS JOIN (VALUES ('json'), ('orc'), ('parquet')) t(source_format)
@@ -94,7 +94,7 @@ PARTITIONED_LANDING_SQL = "SELECT * FROM firm_landing"
 
 OVERWRITTEN_SINK_SQL = "SELECT * FROM firm_landing_v2 WHERE TECHNICAL_DATE = '2024-03-16'"
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "read_source_formats": FORMAT_ROUND_TRIP_SQL,
     "read_csv_raw": PIPE_TEXT_ROUND_TRIP_SQL,
     "overwrite_table": REPLACED_TABLE_SQL,

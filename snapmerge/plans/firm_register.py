@@ -132,7 +132,7 @@ def preview_firms(spark: SparkSession, folder: str) -> DataFrame:
     return preview(read_table(spark, folder, "firm_current"), 20, ["ID"])
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) stating each result -----------
+# ---- SQL stating each expected result (DuckDB, tables as views under their names) ---------
 
 FIRM_COLUMNS = "ID, COD_INMATRICULARE, DENUMIRE, DATA_INMATRICULARE, EUID, CUI, ID_FORMA_JURIDICA, ID_TIP_SOCIETATE, ID_MOD_ADMIN"
 
@@ -182,7 +182,7 @@ ORDER BY ID NULLS LAST, COD_INMATRICULARE NULLS LAST, DENUMIRE NULLS LAST, DATA_
 LIMIT 20
 """
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "upsert_by_key": UPSERTED_FIRMS_SQL,
     "retain_unmatched": RETAINED_FIRMS_SQL,
     "load_date_rows": FEED_ROWS_FOR_DATE_SQL,

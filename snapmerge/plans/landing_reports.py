@@ -58,7 +58,7 @@ def extract_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return malformed_lines(read_table(spark, folder, "extract_lines"))
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) stating each result -----------
+# ---- SQL stating each expected result (DuckDB, tables as views under their names) ---------
 
 
 def _iso_sql(col: str) -> str:
@@ -108,7 +108,7 @@ FROM firm_landing WHERE ID IS NOT NULL
 GROUP BY TECHNICAL_DATE, ID HAVING count(*) > 1
 """
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "merge_key_collisions": FIRM_KEY_COLLISIONS_SQL,
     "merge_outcome_counts": MARCH_MERGE_OUTCOMES_SQL,
     "landing_partition_inventory": LANDING_INVENTORY_SQL,

@@ -271,7 +271,7 @@ def merge_without_current_table(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# ---- reference SQL (DuckDB, tables as views under their names) stating each result -----------
+# ---- SQL stating each expected result (DuckDB, tables as views under their names) ---------
 
 _F = "ID, COD_INMATRICULARE, DENUMIRE, DATA_INMATRICULARE, EUID, CUI, ID_FORMA_JURIDICA, ID_TIP_SOCIETATE, ID_MOD_ADMIN"
 _ISO = "(regexp_full_match(TECHNICAL_DATE, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(TECHNICAL_DATE, '%Y-%m-%d') IS NOT NULL)"
@@ -374,7 +374,7 @@ UNION ALL SELECT 'rc', 'administratori', count(*) FROM rc_admin
 UNION ALL SELECT 'common', 'firma', count(*) FROM common_firma
 """
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "merge_landing_to_staging": STAGING_PROFILE_SQL,
     "commit_staged_to_current": COMMITTED_TABLES_SQL,
     "commit_selected_tables": SELECTED_COMMIT_SQL,

@@ -1,4 +1,4 @@
-"""The register queries against their reference SQL, run by DuckDB over the same Parquet tables."""
+"""The register queries against SQL stating their expected results, run by DuckDB over the same Parquet tables."""
 
 import collections
 import datetime as dt
@@ -49,7 +49,7 @@ SLOW = {
     "replay_month_in_date_order": register_zones.replay_month_in_date_order,
     "backfill_late_dates": register_zones.backfill_late_dates,
 }
-SQL = {**firm_register.REFERENCE_SQL, **landing_reports.REFERENCE_SQL, **register_zones.REFERENCE_SQL, **file_formats.REFERENCE_SQL}
+SQL = {**firm_register.EXPECTED_SQL, **landing_reports.EXPECTED_SQL, **register_zones.EXPECTED_SQL, **file_formats.EXPECTED_SQL}
 
 
 def norm(v):
@@ -79,7 +79,7 @@ def check(spark, folder, name, fn):
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, sf001, name):
+def test_query_matches_expected_sql(spark, sf001, name):
     check(spark, sf001, name, QUERIES[name])
 
 
@@ -89,7 +89,7 @@ def test_query_on_odd_rows(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", sorted(SLOW))
-def test_replays_match_reference_sql(spark, data_root, name):
+def test_replays_match_expected_sql(spark, data_root, name):
     check(spark, os.path.join(data_root, "sf0.001"), name, SLOW[name])
 
 
