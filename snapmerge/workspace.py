@@ -15,16 +15,23 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a new local temporary folder only when unset."""
-    sc = spark.sparkContext
+    """The session's checkpoint folder, set to a new local temporary folder only when unset.
+
+    Sessions without a ``SparkContext`` handle (Spark Connect) use the ``spark.checkpoint.dir``
+    setting, falling back to a local temporary folder for local runs.
+    """
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        return (configured or tempfile.mkdtemp(prefix="snapmerge-ckpt-")).rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-    else:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="snapmerge-ckpt-"))
+    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="snapmerge-ckpt-"))
     return sc.getCheckpointDir().rstrip("/")
 
 

@@ -80,3 +80,11 @@ def test_field_count_matches_state_machine(spark, lines):
 def test_strip_carriage_return(spark):
     df = spark.createDataFrame([("a|b\r",), ("a\rb",)], "l string")
     assert [r[0] for r in df.select(strip_carriage_return(F.col("l"))).collect()] == ["a|b", "a\rb"]
+
+
+def test_scratch_folders_live_under_the_checkpoint_folder(spark):
+    from snapmerge.workspace import checkpoint_root, scratch_folder
+
+    root = checkpoint_root(spark)
+    a, b = scratch_folder(spark, "x y"), scratch_folder(spark, "x y")
+    assert a.startswith(root + "/snapmerge/x_y-") and a != b
