@@ -154,3 +154,35 @@ def test_merge_plan_prunes_and_stays_in_the_jvm(spark, tmp_dir):
     assert "Python" not in plan and "BatchEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert out.where(F.col("ID").isNull()).count() == 0
+
+
+def test_sort_merge_and_skew_split_paths_give_the_same_rows(spark):
+    # A hot key holding a third of the snapshot and of the delta, plus NULL keys and duplicates.
+    cur_rows = [(7, f"c{i}") for i in range(300)] + [(i, f"c{i}") for i in range(600)] + [(None, "n")] * 5
+    delta_rows = [(7, f"d{i}") for i in range(200)] + [(i, "d") for i in range(0, 1200, 3)] + [(None, "m")] * 3
+    cur = spark.createDataFrame(cur_rows, "ID long, v string").repartition(6)
+    delta = spark.createDataFrame(delta_rows, "ID long, v string").repartition(6)
+    expected = Counter(brute_force_upsert(cur_rows, delta_rows))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64",
+    }
+    old = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        out = upsert(cur, delta)
+        assert Counter(tuple(r) for r in out.collect()) == expected
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert Counter(tuple(r) for r in upsert(cur, delta).collect()) == expected
