@@ -57,7 +57,10 @@ class Register:
         return self.spark.table(self.resource(database, table).qualified(zone))
 
 
-def _union_all(frames: Sequence[DataFrame]) -> DataFrame:
+def _union_all(frames: Sequence[DataFrame], spark: SparkSession | None = None, schema: str | None = None) -> DataFrame:
+    """UNION ALL of report pieces; an empty list gives an empty frame of ``schema``."""
+    if not frames:
+        return spark.createDataFrame([], schema)
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -75,7 +78,7 @@ def key_profile_report(reg: Register, resources: Sequence[Resource], zone: str)
         )
         for r in resources
     ]
-    return _union_all(frames)
+    return _union_all(frames, reg.spark, "database string, table_name string, row_count bigint, key_count bigint, null_key_rows bigint")
 
 
 def equality_report(reg: Register, resources: Sequence[Resource], with_columns: bool) -> DataFrame:
@@ -223,9 +226,7 @@ def pending_tables_report(spark: SparkSession, folder: str, date: str = "2024-03
         .select(F.lit(r.db.name).alias("database"), F.lit(r.table).alias("table_name"), "partition_rows")
         for r in found
     ]
-    if not frames:
-        return spark.createDataFrame([], "database string, table_name string, partition_rows bigint")
-    return _union_all(frames)
+    return _union_all(frames, spark, "database string, table_name string, partition_rows bigint")
 
 
 def staged_tables_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,7 +243,7 @@ def staged_tables_report(spark: SparkSession, folder: str) -> DataFrame:
         .select(F.lit(r.db.name).alias("database"), F.lit(r.table).alias("table_name"), "row_count")
         for r in found
     ]
-    return _union_all(frames)
+    return _union_all(frames, spark, "database string, table_name string, row_count bigint")
 
 
 def empty_partition_merge(spark: SparkSession, folder: str, date: str = "2024-03-08") -> DataFrame:
