@@ -162,25 +162,78 @@ def run_cycle(
     return True
 
 
-PROGRESS_SCHEMA = "database string, table_name string, load_date string, published_at timestamp"
+PROGRESS_SCHEMA = "database string, table_name string, load_date string, status string, logged_at timestamp"
+STAGED, PUBLISHED = "staged", "published"
+
+
+class ProgressLog:
+    """Per-date progress of one table's cycles, kept as small JSON files in a folder.
+
+    A date is logged ``staged`` once its merged snapshot is in the staging table and ``published``
+    once that snapshot has been copied over current. Because staging is derived from current and
+    current changes only by the copy, a stop at any point is repaired by re-running from the log:
+    a staged but unpublished date is only copied again (an idempotent step) and is never merged a
+    second time, so no date is applied twice.
+    """
+
+    def __init__(self, spark: SparkSession, path: str | None, database: str, table: str):
+        self.spark, self.path, self.database, self.table = spark, path, database, table
+        self.status: dict[str, set[str]] = {}
+        if path:
+            try:
+                rows = (
+                    spark.read.schema(PROGRESS_SCHEMA).json(path)
+                    .where((F.col("database") == database) & (F.col("table_name") == table))
+                    .select("load_date", "status").distinct().collect()
+                )
+            except AnalysisException:
+                rows = []
+            for r in rows:
+                self.status.setdefault(r.load_date, set()).add(r.status)
+
+    def has(self, date: str, status: str) -> bool:
+        return status in self.status.get(date, set())
+
+    def record(self, date: str, status: str) -> None:
+        self.status.setdefault(date, set()).add(status)
+        if self.path:
+            self.spark.sql(
+                "SELECT :db AS database, :t AS table_name, :d AS load_date, :s AS status, current_timestamp() AS logged_at",
+                args={"db": self.database, "t": self.table, "d": date, "s": status},
+            ).write.mode("append").json(self.path)
 
 
 def published_dates(spark: SparkSession, progress_path: str, database: str, table: str) -> set[str]:
     """Load dates already published for a table, from a progress log folder (empty when absent)."""
-    try:
-        log = spark.read.schema(PROGRESS_SCHEMA).json(progress_path)
-        rows = log.where((F.col("database") == database) & (F.col("table_name") == table)).select("load_date").distinct().collect()
-    except AnalysisException:
-        return set()
-    return {r.load_date for r in rows}
+    log = ProgressLog(spark, progress_path, database, table)
+    return {d for d in log.status if log.has(d, PUBLISHED)}
 
 
-def record_published(spark: SparkSession, progress_path: str, database: str, table: str, date: str) -> None:
-    """Append one published date to the progress log (one tiny JSON file)."""
-    spark.sql(
-        "SELECT :db AS database, :t AS table_name, :d AS load_date, current_timestamp() AS published_at",
-        args={"db": database, "t": table, "d": date},
-    ).write.mode("append").json(progress_path)
+def stage_and_publish(
+    spark: SparkSession,
+    resource: Resource,
+    date: str,
+    staged: Callable[[], DataFrame | None],
+    log: ProgressLog,
+) -> bool:
+    """Apply one date exactly once: stage ``staged()`` (unless already staged), then publish.
+
+    ``staged`` builds the merged snapshot lazily and may return None when the date has nothing to
+    apply. Returns True when this call published the date.
+    """
+    if log.has(date, PUBLISHED):
+        return False
+    if not log.has(date, STAGED):
+        df = staged()
+        if df is None:
+            return False
+        _ensure_database(spark, resource.db.staging)
+        save_table(df, resource.staging, "overwrite")
+        log.record(date, STAGED)
+    _ensure_database(spark, resource.db.current)
+    save_table(spark.table(resource.staging), resource.current, "overwrite")
+    log.record(date, PUBLISHED)
+    return True
 
 
 def replay_dates(
@@ -196,22 +249,25 @@ def replay_dates(
     """Run the merge-and-publish cycle for each date in ascending order.
 
     The snapshot is published after every date, so each date sees the previous one's result and the
-    last date run wins for every key it carries. With a ``progress_path`` each published date is
-    logged, and a replay that stopped resumes at the first date not yet published. Returns the dates
-    run in this call.
+    last date run wins for every key it carries. With a ``progress_path`` every step is logged
+    (see ``ProgressLog``): a replay that stopped resumes at the first date not yet published and
+    never merges a date twice. The log assumes no other job writes this table's staging zone while
+    the replay runs. Returns the dates published in this call.
     """
     for d in dates:
         check_load_date(d)
-    done = published_dates(spark, progress_path, database, table) if progress_path else set()
-    ran = []
-    for d in sorted(set(dates)):
-        if d in done:
-            continue
-        if run_cycle(spark, database, table, d, keys, date_col, prefix=prefix):
-            ran.append(d)
-        if progress_path:
-            record_published(spark, progress_path, database, table, d)
-    return ran
+    res = Resource(LogicalDatabase(database, prefix), table)
+    log = ProgressLog(spark, progress_path, database, table)
+
+    def staged_for(d: str) -> Callable[[], DataFrame | None]:
+        def build() -> DataFrame | None:
+            if not has_partition(spark, res, d, date_col):
+                return None
+            return plan_merge(spark, res, d, keys, date_col)
+
+        return build
+
+    return [d for d in sorted(set(dates)) if stage_and_publish(spark, res, d, staged_for(d), log)]
 
 
 def run_pipeline(

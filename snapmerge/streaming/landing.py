@@ -12,9 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from snapmerge.functions.dates import is_iso_date
 from snapmerge.operators.merge import DEFAULT_DATE_COL, DEFAULT_KEYS, upsert
 from snapmerge.plans.catalog import Resource
-from snapmerge.sources.writers import save_table
+from snapmerge.plans.jobs import ProgressLog, stage_and_publish
 from snapmerge.streaming.files import start_query
-from snapmerge.streaming.progress import done_items, record_done
 
 
 def apply_dates(
@@ -28,23 +27,18 @@ def apply_dates(
 ) -> list[str]:
     """Upsert each load date of ``batch`` into the snapshot, in ascending date order, publishing
     after every date. Rows whose date is not an ISO calendar date are appended to
-    ``rejected_path`` instead. Dates already applied (per the log) are skipped."""
-    scope = f"{resource.db.landing}.{resource.table}"
+    ``rejected_path`` instead. Each date goes through ``stage_and_publish`` with a progress log, so
+    a date already applied is skipped and a date stopped between staging and publishing is only
+    published."""
     iso = is_iso_date(F.col(date_col))
     batch.where(~iso).write.mode("append").parquet(rejected_path)
     dates = sorted(r[0] for r in batch.where(iso).select(date_col).distinct().collect())
-    done = done_items(spark, log_path, scope)
-    applied = []
-    for d in dates:
-        if d in done:
-            continue
-        delta = batch.where(F.col(date_col) == d).drop(date_col)
-        staged = upsert(spark.table(resource.current), delta, keys)
-        save_table(staged, resource.staging, "overwrite")
-        save_table(spark.table(resource.staging), resource.current, "overwrite")
-        record_done(spark, log_path, scope, [d])
-        applied.append(d)
-    return applied
+    log = ProgressLog(spark, log_path, resource.db.landing, resource.table)
+
+    def staged_for(d: str):
+        return lambda: upsert(spark.table(resource.current), batch.where(F.col(date_col) == d).drop(date_col), keys)
+
+    return [d for d in dates if stage_and_publish(spark, resource, d, staged_for(d), log)]
 
 
 def start_landing_upsert(
