@@ -162,7 +162,7 @@ def run_cycle(
     return True
 
 
-PROGRESS_SCHEMA = "database string, table_name string, load_date string, status string, logged_at timestamp"
+PROGRESS_SCHEMA = "database string, table_name string, load_date string, status string, source string, logged_at timestamp"
 STAGED, PUBLISHED = "staged", "published"
 
 
@@ -178,28 +178,33 @@ class ProgressLog:
 
     def __init__(self, spark: SparkSession, path: str | None, database: str, table: str):
         self.spark, self.path, self.database, self.table = spark, path, database, table
-        self.status: dict[str, set[str]] = {}
+        self.status: dict[str, dict[str, str | None]] = {}
         if path:
             try:
                 rows = (
                     spark.read.schema(PROGRESS_SCHEMA).json(path)
                     .where((F.col("database") == database) & (F.col("table_name") == table))
-                    .select("load_date", "status").distinct().collect()
+                    .select("load_date", "status", "source").distinct().collect()
                 )
             except AnalysisException:
                 rows = []
             for r in rows:
-                self.status.setdefault(r.load_date, set()).add(r.status)
+                self.status.setdefault(r.load_date, {})[r.status] = r.source
 
     def has(self, date: str, status: str) -> bool:
-        return status in self.status.get(date, set())
+        return status in self.status.get(date, {})
 
-    def record(self, date: str, status: str) -> None:
-        self.status.setdefault(date, set()).add(status)
+    def source_of(self, date: str, status: str) -> str | None:
+        """What produced the step (for example a micro-batch id), when it was recorded."""
+        return self.status.get(date, {}).get(status)
+
+    def record(self, date: str, status: str, source: str | None = None) -> None:
+        self.status.setdefault(date, {})[status] = source
         if self.path:
             self.spark.sql(
-                "SELECT :db AS database, :t AS table_name, :d AS load_date, :s AS status, current_timestamp() AS logged_at",
-                args={"db": self.database, "t": self.table, "d": date, "s": status},
+                "SELECT :db AS database, :t AS table_name, :d AS load_date, :s AS status, "
+                "CAST(:src AS STRING) AS source, current_timestamp() AS logged_at",
+                args={"db": self.database, "t": self.table, "d": date, "s": status, "src": source},
             ).write.mode("append").json(self.path)
 
 
@@ -215,11 +220,13 @@ def stage_and_publish(
     date: str,
     staged: Callable[[], DataFrame | None],
     log: ProgressLog,
+    source: str | None = None,
 ) -> bool:
     """Apply one date exactly once: stage ``staged()`` (unless already staged), then publish.
 
     ``staged`` builds the merged snapshot lazily and may return None when the date has nothing to
-    apply. Returns True when this call published the date.
+    apply. ``source`` names what delivered the date's rows and is kept in the log. Returns True
+    when this call published the date.
     """
     if log.has(date, PUBLISHED):
         return False
@@ -229,10 +236,10 @@ def stage_and_publish(
             return False
         _ensure_database(spark, resource.db.staging)
         save_table(df, resource.staging, "overwrite")
-        log.record(date, STAGED)
+        log.record(date, STAGED, source)
     _ensure_database(spark, resource.db.current)
     save_table(spark.table(resource.staging), resource.current, "overwrite")
-    log.record(date, PUBLISHED)
+    log.record(date, PUBLISHED, source)
     return True
 
 

@@ -62,3 +62,23 @@ def test_landing_stream_applies_each_date_once_in_order(spark, tmp_dir):
     assert rows(spark.table(res.current)) == [(None, "n1"), (None, "z"), (1, "a3"), (2, "b1")]
     rejected = spark.read.parquet(f"{tmp_dir}/ckpt/rejected_rows")
     assert [tuple(r) for r in rejected.collect()] == [(2, "bad", "2024.03.03")]
+
+
+def test_landing_stream_fails_when_a_date_is_split_over_batches(spark, tmp_dir):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    db = LogicalDatabase("rc", f"l{unique_tag()}_")
+    create_zones(spark, db, tmp_dir)
+    res = Resource(db, "firma")
+    overwrite_table(spark.createDataFrame([(1, "a0")], "ID long, v string"), res.current)
+    schema = spark.createDataFrame([], "ID long, v string, TECHNICAL_DATE string").schema
+    for i, batch in enumerate([[(1, "a1", "2024-03-01")], [(2, "b1", "2024-03-01")]]):
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/src")
+        q = start_landing_upsert(spark, f"{tmp_dir}/src", schema, res, f"{tmp_dir}/ckpt")
+        if i == 0:
+            q.awaitTermination()
+        else:
+            with pytest.raises(StreamingQueryException):
+                q.awaitTermination()
+    assert rows(spark.table(res.current)) == [(1, "a1")]
