@@ -94,14 +94,31 @@ def read_extract_files(
     sep: str = "|",
     date_col: str = "TECHNICAL_DATE",
     date_pattern: str = EXTRACT_DATE_PATTERN,
+    file_col: str | None = None,
 ) -> DataFrame:
     """Register extract files as string columns plus the load date taken from each file name.
 
     Every file's first line is its header. Lines may end in CRLF. The file name's ``yyyyMMdd`` becomes
-    ``yyyy-MM-dd`` text in ``date_col``; a file whose name does not match gets NULL there.
+    ``yyyy-MM-dd`` text in ``date_col``; a file whose name does not match gets NULL there. With
+    ``file_col`` the path of each row's file is added under that name.
     """
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     df = spark.read.options(**csv_options(sep, True)).schema(schema).csv(path)
+    return extract_columns(df, columns, date_col, date_pattern, file_col)
+
+
+def extract_columns(
+    df: DataFrame,
+    columns: Sequence[str],
+    date_col: str,
+    date_pattern: str = EXTRACT_DATE_PATTERN,
+    file_col: str | None = None,
+) -> DataFrame:
+    """Project parsed extract rows: the register columns, the load date from the file name and,
+    optionally, the file path (used by batch and streaming readers alike)."""
     compact = F.regexp_extract(F.col("_metadata.file_name"), date_pattern, 1)
-    return df.select(*[F.col(f"`{c}`") for c in columns], date_from_compact(compact).alias(date_col))
+    cols = [F.col(f"`{c}`") for c in columns] + [date_from_compact(compact).alias(date_col)]
+    if file_col:
+        cols.append(F.col("_metadata.file_path").alias(file_col))
+    return df.select(*cols)
 

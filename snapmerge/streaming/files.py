@@ -6,17 +6,16 @@ progress in a checkpoint folder, so a stopped job restarts with the files it has
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from snapmerge.functions.dates import date_from_compact
 from snapmerge.functions.derive import derive_columns
-from snapmerge.sources.readers import EXTRACT_DATE_PATTERN, REGISTER_COLUMNS, csv_options
+from snapmerge.sources.readers import EXTRACT_DATE_PATTERN, REGISTER_COLUMNS, csv_options, extract_columns, read_extract_files
 from snapmerge.sources.specs import parse_schema
 from snapmerge.streaming.progress import done_items, record_done
 
@@ -29,6 +28,7 @@ def extract_file_stream(
     date_col: str = "TECHNICAL_DATE",
     date_pattern: str = EXTRACT_DATE_PATTERN,
     max_files_per_trigger: int | None = None,
+    file_col: str | None = None,
 ) -> DataFrame:
     """Register extract files arriving in ``source_dir`` as a stream of string columns plus the
     load date taken from each file name (same parsing as the batch reader)."""
@@ -36,9 +36,7 @@ def extract_file_stream(
     reader = spark.readStream.options(**csv_options(sep, True)).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.csv(source_dir)
-    compact = F.regexp_extract(F.col("_metadata.file_name"), date_pattern, 1)
-    return df.select(*[F.col(f"`{c}`") for c in columns], date_from_compact(compact).alias(date_col))
+    return extract_columns(reader.csv(source_dir), columns, date_col, date_pattern, file_col)
 
 
 def start_query(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
@@ -51,6 +49,55 @@ def start_query(writer, available_now: bool, processing_time: str | None) -> Str
     return writer.start()
 
 
+FILE_COL = "__source_file"
+
+
+def load_extract_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    table: str,
+    log_path: str,
+    date_col: str = "TECHNICAL_DATE",
+    columns: Sequence[str] = REGISTER_COLUMNS,
+) -> list[str]:
+    """Load one batch of extract rows (with their file paths in ``__source_file``) into ``table``.
+
+    The batch's files are first added to a log of loaded files. Every load date the batch touches is
+    then rebuilt from all logged files of that date and replaces its partition. The partition's
+    content depends only on the set of logged files, so running the same batch again (after a
+    restart) changes nothing: no row is lost or repeated. A date whose files arrive over several
+    batches is re-read once per batch; daily extracts keep that small. Returns the dates loaded.
+    """
+    arrived = batch.select(FILE_COL, date_col).distinct().collect()
+    unnamed = [r[0] for r in arrived if r[1] is None]
+    if unnamed:
+        raise ValueError(f"extract files without a yyyyMMdd load date in their name: {unnamed[:5]}")
+    record_done(spark, log_path, table, sorted({f"{r[1]}\t{r[0]}" for r in arrived}))
+    touched = sorted({r[1] for r in arrived})
+    if not touched:
+        return []
+    logged = [item.split("\t", 1) for item in done_items(spark, log_path, table)]
+    files = sorted({f for d, f in logged if d in touched})
+    rebuilt = read_extract_files(spark, files, columns, date_col=date_col).persist()
+    try:
+        if not spark.catalog.tableExists(table):
+            rebuilt.write.format("parquet").partitionBy(date_col).saveAsTable(table)
+        else:
+            view = f"extract_rebuild_{uuid.uuid4().hex[:12]}"
+            rebuilt.createOrReplaceTempView(view)
+            cols = ", ".join(f"`{c}`" for c in columns)
+            for d in touched:
+                spark.sql(
+                    f"INSERT OVERWRITE TABLE {table} PARTITION (`{date_col}` = :d) "
+                    f"SELECT {cols} FROM {view} WHERE `{date_col}` = :d",
+                    args={"d": d},
+                )
+            spark.catalog.dropTempView(view)
+    finally:
+        rebuilt.unpersist()
+    return touched
+
+
 def start_extract_ingest(
     spark: SparkSession,
     source_dir: str,
@@ -61,21 +108,22 @@ def start_extract_ingest(
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append extract files as they arrive to ``table``, partitioned by the load date.
+    """Load extract files as they arrive into ``table``, partitioned by the load date.
 
-    Each micro-batch is appended with one write (the table is created by the first batch). The batch
-    id is logged after the write, so a batch replayed after a restart is not appended twice.
+    Progress is kept in the checkpoint: the stream's own offsets plus the log of loaded files, so a
+    restart resumes with the files not yet committed and a replayed batch repeats nothing (see
+    ``load_extract_batch``).
     """
-    stream = extract_file_stream(spark, source_dir, date_col=date_col, max_files_per_trigger=max_files_per_trigger)
-    log = f"{checkpoint.rstrip('/')}/appended_batches"
+    root = checkpoint.rstrip("/")
+    stream = extract_file_stream(
+        spark, source_dir, date_col=date_col, max_files_per_trigger=max_files_per_trigger, file_col=FILE_COL
+    )
+    log = f"{root}/loaded_files"
 
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        if str(batch_id) in done_items(batch.sparkSession, log, table):
-            return
-        batch.write.mode("append").format("parquet").partitionBy(date_col).saveAsTable(table)
-        record_done(batch.sparkSession, log, table, [str(batch_id)])
+    def load(batch: DataFrame, batch_id: int) -> None:
+        load_extract_batch(batch.sparkSession, batch, table, log, date_col)
 
-    writer = stream.writeStream.option("checkpointLocation", f"{checkpoint.rstrip('/')}/stream").foreachBatch(append_batch)
+    writer = stream.writeStream.option("checkpointLocation", f"{root}/stream").foreachBatch(load)
     return start_query(writer, available_now, processing_time)
 
 

@@ -82,3 +82,23 @@ def test_landing_stream_fails_when_a_date_is_split_over_batches(spark, tmp_dir):
             with pytest.raises(StreamingQueryException):
                 q.awaitTermination()
     assert rows(spark.table(res.current)) == [(1, "a1")]
+
+
+def test_replayed_extract_batch_repeats_nothing(spark, tmp_dir):
+    from snapmerge.sources.readers import read_extract_files
+    from snapmerge.streaming.files import FILE_COL, load_extract_batch
+
+    db = f"s{unique_tag()}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tmp_dir}/db'")
+    table = f"{db}.firma"
+    # Made-up register lines; the second day arrives in two files over two batches.
+    write_text(f"{tmp_dir}/in/rc_firma_20240301_0000.csv", f"{HEADER}\n1|J1|A\n2|J2|B\n")
+    write_text(f"{tmp_dir}/in/rc_firma_20240302_0000.csv", f"{HEADER}\n3|J3|C\n")
+    write_text(f"{tmp_dir}/in/rc_firma_20240302_0001.csv", f"{HEADER}\n4|J4|D\n")
+    log = f"{tmp_dir}/log"
+    first = read_extract_files(spark, [f"{tmp_dir}/in/rc_firma_20240301_0000.csv", f"{tmp_dir}/in/rc_firma_20240302_0000.csv"], file_col=FILE_COL)
+    second = read_extract_files(spark, [f"{tmp_dir}/in/rc_firma_20240302_0001.csv"], file_col=FILE_COL)
+    for batch in (first, first, second, second, first):
+        load_extract_batch(spark, batch, table, log)
+    got = sorted((r.ID, r.TECHNICAL_DATE) for r in spark.table(table).collect())
+    assert got == [("1", "2024-03-01"), ("2", "2024-03-01"), ("3", "2024-03-02"), ("4", "2024-03-02")]
