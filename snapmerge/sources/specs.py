@@ -28,7 +28,7 @@ def parse_schema(schema: Any) -> T.StructType | None:
         text = schema.strip()
         if not text.startswith("{"):
             try:
-                parsed = T._parse_datatype_string(text)
+                parsed = T.DataType.fromDDL(text)
             except Exception as exc:
                 raise ValueError(f"invalid schema {schema!r}: {exc}") from exc
             if not isinstance(parsed, T.StructType):
