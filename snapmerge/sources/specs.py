@@ -17,7 +17,8 @@ SAVE_MODES = ("append", "overwrite", "error", "errorifexists", "ignore")
 
 
 def parse_schema(schema: Any) -> T.StructType | None:
-    """A ``StructType`` from a ``StructType``, Spark's JSON schema form (text or dict) or a DDL string.
+    """A ``StructType`` from a ``StructType``, Spark's JSON schema form (text or dict) or a DDL string
+    (DDL parsing needs an active SparkSession).
 
     Unknown type names are rejected with ``ValueError``. In the JSON form a missing ``metadata`` key
     is accepted and a missing ``nullable`` means nullable.

@@ -25,7 +25,7 @@ def write_text(path, text):
         f.write(text)
 
 
-def test_parse_schema_forms():
+def test_parse_schema_forms(spark):
     js = '{"type":"struct","fields":[{"name":"Name","type":"string","nullable":false},{"name":"Age","type":"double"}]}'
     assert [f.name for f in parse_schema(js).fields] == ["Name", "Age"]
     assert parse_schema("a int, b string").simpleString() == "struct<a:int,b:string>"
