@@ -40,3 +40,14 @@ def tmp_dir():
 def rows(df):
     """Rows as a sorted list of tuples (NULLs sort first), for multiset comparison."""
     return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((v is not None, v) for v in t))
+
+
+def plan_text(df):
+    """The physical plan as ``explain`` prints it (formatted mode, which lists ReadSchema and filters)."""
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    return out.getvalue()

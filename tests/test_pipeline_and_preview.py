@@ -7,6 +7,7 @@ from snapmerge.plans.catalog import LogicalDatabase, create_zones, scan_table
 from snapmerge.plans.jobs import run_pipeline
 from snapmerge.sources.writers import overwrite_table
 from snapmerge.workspace import unique_tag
+from tests.conftest import plan_text
 
 
 def test_typed_csv_to_derived_columns_to_json(spark, tmp_dir):
@@ -31,7 +32,7 @@ def test_preview_order_is_repeatable_with_nulls_last(spark, capsys):
     df = spark.createDataFrame([(None, "z"), (2, "b"), (1, "c"), (1, "a")], "ID long, v string")
     got = [tuple(r) for r in preview(df, 3, ["ID"]).collect()]
     assert got == [(1, "a"), (1, "c"), (2, "b")]
-    plan = preview(df, 3, ["ID"])._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(preview(df, 3, ["ID"]))
     assert "TakeOrderedAndProject" in plan
     show_preview(df.withColumn("v", F.lit("x" * 40)), 2, ["ID"])
     assert "x" * 40 in capsys.readouterr().out

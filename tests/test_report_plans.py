@@ -3,10 +3,11 @@
 import pytest
 
 from snapmerge.plans import landing_reports
+from tests.conftest import plan_text
 
 
 def plan_of(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+    return plan_text(df)
 
 
 @pytest.mark.parametrize(

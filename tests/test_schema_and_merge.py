@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapmerge.functions.schema import align
 from snapmerge.operators.merge import delta_for, retain_unmatched, union_by_name, upsert
-from tests.conftest import rows
+from tests.conftest import plan_text, rows
 
 
 def test_rows_replaced_whole_missing_column_becomes_null(spark):
@@ -148,7 +148,7 @@ def test_merge_plan_prunes_and_stays_in_the_jvm(spark, tmp_dir):
     spark.createDataFrame([(i, f"c{i}") for i in range(10)], "ID long, name string").write.parquet(f"{tmp_dir}/current")
     cur = spark.read.parquet(f"{tmp_dir}/current")
     out = upsert(cur, delta_for(spark.read.parquet(f"{tmp_dir}/landing"), "2024-03-11"))
-    plan = out._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(out)
     assert "PartitionFilters: [isnotnull(TECHNICAL_DATE" in plan and "= 2024-03-11" in plan
     assert "ReadSchema: struct<ID:bigint>" in plan
     assert "Python" not in plan and "BatchEvalPython" not in plan
@@ -177,7 +177,7 @@ def test_sort_merge_and_skew_split_paths_give_the_same_rows(spark):
             spark.conf.set(k, v)
         out = upsert(cur, delta)
         assert Counter(tuple(r) for r in out.collect()) == expected
-        plan = out._jdf.queryExecution().executedPlan().toString()
+        plan = plan_text(out)
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
     finally:
         for k, v in old.items():
