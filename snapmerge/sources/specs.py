@@ -50,16 +50,26 @@ def parse_schema(schema: Any) -> T.StructType | None:
         raise ValueError(f"invalid schema: {exc}") from exc
 
 
-def _options(spec: Mapping[str, Any]) -> dict[str, str]:
-    """Option values as Spark expects them: text, with booleans written ``true``/``false``."""
-    return {k: str(v).lower() if isinstance(v, bool) else str(v) for k, v in (spec.get("options") or {}).items()}
+SOURCE_KEYS = ("format", "path", "schema", "options")
+SINK_KEYS = ("format", "path", "mode", "options", "partition_by")
+
+
+def _options(spec: Mapping[str, Any], reserved: tuple[str, ...]) -> dict[str, str]:
+    """Option values as Spark expects them: text, with booleans written ``true``/``false``.
+
+    Options may sit in an ``options`` mapping or directly in the spec next to ``format`` and
+    ``path`` (``{"format": "csv", "header": true, "delimiter": ";"}``); explicit ``options`` win.
+    """
+    merged = {k: v for k, v in spec.items() if k not in reserved}
+    merged.update(spec.get("options") or {})
+    return {k: str(v).lower() if isinstance(v, bool) else str(v) for k, v in merged.items()}
 
 
 def check_source_spec(spec: Mapping[str, Any]) -> dict[str, Any]:
     if not spec.get("format"):
         raise ValueError("a source needs a format")
-    out = dict(spec)
-    out["options"] = _options(spec)
+    out = {k: spec.get(k) for k in SOURCE_KEYS}
+    out["options"] = _options(spec, SOURCE_KEYS)
     out["schema"] = parse_schema(spec.get("schema"))
     return out
 
@@ -72,9 +82,9 @@ def check_sink_spec(spec: Mapping[str, Any]) -> dict[str, Any]:
     mode = str(spec.get("mode", "error")).lower()
     if mode not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode!r}")
-    out = dict(spec)
+    out = {k: spec.get(k) for k in SINK_KEYS}
     out["mode"] = mode
-    out["options"] = _options(spec)
+    out["options"] = _options(spec, SINK_KEYS)
     pb = spec.get("partition_by") or []
     out["partition_by"] = [pb] if isinstance(pb, str) else list(pb)
     return out

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from snapmerge.functions.derive import derive_columns
 from snapmerge.sources.readers import EXTRACT_DATE_PATTERN, REGISTER_COLUMNS, csv_options, extract_columns, read_extract_files
-from snapmerge.sources.specs import parse_schema
+from snapmerge.sources.specs import check_source_spec
 from snapmerge.streaming.progress import done_items, record_done
 
 
@@ -145,11 +145,11 @@ def start_pipeline_stream(
     after a restart nothing is lost or written twice, and readers of the folder see committed files
     only.
     """
-    schema = parse_schema(input_spec.get("schema"))
-    if schema is None:
+    spec = check_source_spec(input_spec)
+    if spec["schema"] is None:
         raise ValueError("a streaming source needs a declared schema")
-    reader = spark.readStream.format(input_spec["format"]).options(**(input_spec.get("options") or {})).schema(schema)
-    df = derive_columns(reader.load(input_spec["path"]), fields)
+    reader = spark.readStream.format(spec["format"]).options(**spec["options"]).schema(spec["schema"])
+    df = derive_columns(reader.load(spec["path"]), fields)
     if transform is not None:
         df = df.transform(transform)
     writer = (

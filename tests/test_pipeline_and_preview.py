@@ -44,3 +44,28 @@ def test_scan_table_reads_each_zone(spark, tmp_dir):
     for zone, n in (("landing", 1), ("current", 2), ("staging", 3)):
         overwrite_table(spark.range(n).toDF("ID"), f"{db.zone(zone)}.firma")
     assert [scan_table(spark, "rc", "firma", z, prefix=db.prefix).count() for z in ("landing", "current", "staging")] == [1, 2, 3]
+
+
+def test_spec_with_options_beside_format_and_unknown_type(spark, tmp_dir):
+    import pytest
+
+    os.makedirs(f"{tmp_dir}/in")
+    # Made-up person rows.
+    with open(f"{tmp_dir}/in/people.csv", "w", encoding="utf-8") as f:
+        f.write("Name;Age;Height;Born\nAna;12;150;2012-01-02 00:00:00\n")
+    fields = [
+        {"name": "Name", "type": "string", "nullable": False},
+        {"name": "Age", "type": "double", "nullable": True},
+        {"name": "Height", "type": "integer", "nullable": True},
+        {"name": "Born", "type": "date", "nullable": True},
+    ]
+    spec = {
+        "input": {"format": "csv", "header": True, "delimiter": ";", "path": f"{tmp_dir}/in", "schema": {"type": "struct", "fields": fields}},
+        "transform": {"fields": [{"name": "audit_date", "expr": "current_timestamp()"}, {"name": "minor", "expr": "Age < 18"}]},
+        "output": {"format": "json", "mode": "overwrite", "path": f"{tmp_dir}/out"},
+    }
+    out = run_pipeline(spark, spec, show_rows=0)
+    assert [(r.Name, r.Age, r.minor) for r in out.collect()] == [("Ana", 12.0, True)]
+    spec["input"]["schema"]["fields"][1]["type"] = "duble"
+    with pytest.raises(ValueError):
+        run_pipeline(spark, spec, show_rows=0)
