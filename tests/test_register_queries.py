@@ -83,7 +83,24 @@ def test_query_matches_expected_sql(spark, sf001, name):
     check(spark, sf001, name, QUERIES[name])
 
 
-@pytest.mark.parametrize("name", ["upsert_by_key", "merge_key_collisions", "merge_outcome_counts", "merge_landing_to_staging", "commit_staged_to_current", "two_cycle_with_schema_change", "derive_columns", "preview_rows", "empty_partition_merge", "landing_partition_inventory", "extract_malformed_lines", "upsert_changed_feed", "read_csv_raw"])
+ODD_ROW_QUERIES = [
+    "upsert_by_key",
+    "merge_key_collisions",
+    "merge_outcome_counts",
+    "merge_landing_to_staging",
+    "commit_staged_to_current",
+    "two_cycle_with_schema_change",
+    "derive_columns",
+    "preview_rows",
+    "empty_partition_merge",
+    "landing_partition_inventory",
+    "extract_malformed_lines",
+    "upsert_changed_feed",
+    "read_csv_raw",
+]
+
+
+@pytest.mark.parametrize("name", ODD_ROW_QUERIES)
 def test_query_on_odd_rows(spark, data_root, name):
     check(spark, os.path.join(data_root, "odd"), name, QUERIES[name])
 
