@@ -186,3 +186,15 @@ def test_sort_merge_and_skew_split_paths_give_the_same_rows(spark):
             else:
                 spark.conf.set(k, v)
     assert Counter(tuple(r) for r in upsert(cur, delta).collect()) == expected
+
+
+def test_case_sensitive_sessions_treat_other_spellings_as_new_columns(spark):
+    cur = spark.createDataFrame([(1, "a")], "ID long, Name string")
+    delta = spark.createDataFrame([(1, "b")], "ID long, NAME string")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        out = upsert(cur, delta)
+        assert out.columns == ["ID", "Name", "NAME"]
+        assert rows(out) == [(1, None, "b")]
+    finally:
+        spark.conf.unset("spark.sql.caseSensitive")

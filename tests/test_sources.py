@@ -154,3 +154,4 @@ def test_extract_files_match_brute_force(spark, tmp_dir):
         ("rc_firma_20240302_0001.csv", 10),
     ]
     spark.sql("DROP DATABASE t_ext CASCADE")
+
