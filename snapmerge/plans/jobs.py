@@ -105,9 +105,7 @@ def merge_databases(
     """
     check_load_date(date)
     logical_databases(databases, prefix)
-    found = pending_tables(spark, databases, date, date_col, prefix)
-    if tables is not None:
-        found = [r for r in found if r.table in set(tables)]
+    found = pending_tables(spark, databases, date, date_col, prefix, tables=tables)
     plans = [(r, plan_merge(spark, r, date, _keys_for(keys, r.table), date_col, new_columns_as_string)) for r in found]
     for db in {r.db.staging for r in found}:
         _ensure_database(spark, db)
