@@ -155,3 +155,14 @@ def test_extract_files_match_brute_force(spark, tmp_dir):
     ]
     spark.sql("DROP DATABASE t_ext CASCADE")
 
+
+
+def test_partitioned_sink_and_text_source(spark, tmp_dir):
+    df = spark.createDataFrame([(1, "2024-03-01"), (2, "2024.03.01"), (3, "2024-03-01")], "ID long, TECHNICAL_DATE string")
+    write_sink(df, {"format": "parquet", "path": f"{tmp_dir}/p", "mode": "overwrite", "partition_by": "TECHNICAL_DATE"})
+    parts = sorted(d for d in os.listdir(f"{tmp_dir}/p") if d.startswith("TECHNICAL_DATE="))
+    assert parts == ["TECHNICAL_DATE=2024-03-01", "TECHNICAL_DATE=2024.03.01"]
+    back = read_source(spark, {"format": "parquet", "path": f"{tmp_dir}/p", "schema": "ID long, TECHNICAL_DATE string"})
+    assert rows(back) == [(1, "2024-03-01"), (2, "2024.03.01"), (3, "2024-03-01")]
+    write_text(f"{tmp_dir}/t/a.txt", "one\n\ntwo\n")
+    assert [r.value for r in read_source(spark, {"format": "text", "path": f"{tmp_dir}/t"}).collect()] == ["one", "", "two"]
