@@ -166,3 +166,14 @@ def test_partitioned_sink_and_text_source(spark, tmp_dir):
     assert rows(back) == [(1, "2024-03-01"), (2, "2024.03.01"), (3, "2024-03-01")]
     write_text(f"{tmp_dir}/t/a.txt", "one\n\ntwo\n")
     assert [r.value for r in read_source(spark, {"format": "text", "path": f"{tmp_dir}/t"}).collect()] == ["one", "", "two"]
+
+
+def test_append_pads_missing_columns_and_rejects_new_ones(spark, tmp_dir):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS t_app LOCATION '{tmp_dir}/db'")
+    save_table(spark.createDataFrame([(1, "a", 3)], "ID long, v string, n int"), "t_app.x")
+    append_table(spark, spark.createDataFrame([("b", 2)], "V string, id long"), "t_app.x")
+    assert rows(spark.table("t_app.x")) == [(1, "a", 3), (2, "b", None)]
+    with pytest.raises(ValueError):
+        append_table(spark, spark.createDataFrame([(3, "c", 1, "new")], "ID long, v string, n int, extra string"), "t_app.x")
+    assert spark.table("t_app.x").count() == 2
+    spark.sql("DROP DATABASE t_app CASCADE")
