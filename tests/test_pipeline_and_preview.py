@@ -69,3 +69,24 @@ def test_spec_with_options_beside_format_and_unknown_type(spark, tmp_dir):
     spec["input"]["schema"]["fields"][1]["type"] = "duble"
     with pytest.raises(ValueError):
         run_pipeline(spark, spec, show_rows=0)
+
+
+def test_command_line_runs_a_pipeline_spec_file(spark, tmp_dir):
+    import json
+
+    from snapmerge.__main__ import main
+
+    os.makedirs(f"{tmp_dir}/in")
+    # Made-up person rows.
+    with open(f"{tmp_dir}/in/people.csv", "w", encoding="utf-8") as f:
+        f.write("Name;Age\nAna;12\nDan;40\n")
+    spec = {
+        "input": {"format": "csv", "header": True, "delimiter": ";", "path": f"{tmp_dir}/in", "schema": "Name string, Age double"},
+        "transform": {"fields": [{"name": "minor", "expr": "Age < 18"}]},
+        "output": {"format": "json", "mode": "overwrite", "path": f"{tmp_dir}/out"},
+    }
+    with open(f"{tmp_dir}/job.json", "w", encoding="utf-8") as f:
+        json.dump(spec, f)
+    assert main(["pipeline", "--spec", f"{tmp_dir}/job.json", "--show", "0"], spark) == ["Name", "Age", "minor"]
+    back = spark.read.schema("Name string, Age double, minor boolean").json(f"{tmp_dir}/out")
+    assert sorted((r.Name, r.minor) for r in back.collect()) == [("Ana", True), ("Dan", False)]
