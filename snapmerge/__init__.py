@@ -7,8 +7,18 @@ expressions and write a sink. Everything is built from the public DataFrame, SQL
 """
 
 from snapmerge.functions import align, derive_columns, is_iso_date
-from snapmerge.operators import delta_for, retain_unmatched, union_by_name, upsert
-from snapmerge.plans import commit_staged, merge_databases, pending_tables, run_pipeline, staged_tables
+from snapmerge.operators import delta_for, load_date_rows, preview, retain_unmatched, union_by_name, upsert
+from snapmerge.plans import (
+    commit_staged,
+    merge_databases,
+    pending_tables,
+    replay_dates,
+    run_cycle,
+    run_pipeline,
+    scan_table,
+    staged_tables,
+)
+from snapmerge.sources import read_source, write_sink
 
 __all__ = [
     "align",
@@ -16,11 +26,18 @@ __all__ = [
     "delta_for",
     "derive_columns",
     "is_iso_date",
+    "load_date_rows",
     "merge_databases",
     "pending_tables",
+    "preview",
+    "read_source",
+    "replay_dates",
     "retain_unmatched",
+    "run_cycle",
     "run_pipeline",
+    "scan_table",
     "staged_tables",
     "union_by_name",
     "upsert",
+    "write_sink",
 ]

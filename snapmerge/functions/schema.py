@@ -22,6 +22,7 @@ def case_sensitive(spark: SparkSession) -> bool:
 
 
 def name_key(name: str, sensitive: bool) -> str:
+    """The form of a column name used for matching: as is, or lower-cased when matching ignores case."""
     return name if sensitive else name.lower()
 
 
