@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from snapmerge.llm.decontamination import benchmark_overlaps
 from snapmerge.llm.line_rules import with_quality_rules
 from snapmerge.llm.packing import pack_documents
+from snapmerge.llm.sanitising import KINDS, personal_data, span_list
 from snapmerge.llm.sharding import assign_shards
 from snapmerge.llm.simhash import simhash_groups
 from snapmerge.llm.token_counts import with_token_counts
@@ -61,3 +62,11 @@ def token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = with_token_counts(_table(spark, sf_dir, "documents"), byte_bpe_path())
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
     return docs.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > SEQUENCE_TOKENS).alias("over_limit"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data in each document, and terms that would reveal it."""
+    found = personal_data(_table(spark, sf_dir, "documents"))
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{k}") for k in KINDS]
+    return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"), span_list(F.concat("base", "added")).alias("spans"))
