@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapmerge.llm.decontamination import benchmark_overlaps
 from snapmerge.llm.line_rules import with_quality_rules
 from snapmerge.llm.packing import pack_documents
+from snapmerge.llm.page_text import with_main_text
+from snapmerge.llm.quality_model import with_quality
 from snapmerge.llm.sanitising import KINDS, personal_data, span_list
 from snapmerge.llm.sharding import assign_shards
 from snapmerge.llm.simhash import simhash_groups
 from snapmerge.llm.token_counts import with_token_counts
+from snapmerge.llm.toxicity import with_toxicity
 
 SEQUENCE_TOKENS = 1024
 
@@ -27,6 +30,11 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def _held_out() -> Column:
+    """A fifth of the documents, which no classifier learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
     pieces = pack_documents(_table(spark, sf_dir, "documents"), byte_bpe_path(), SEQUENCE_TOKENS)
@@ -70,3 +78,22 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     kinds = F.transform("base", lambda s: s["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("bigint").alias(f"n_{k}") for k in KINDS]
     return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"), span_list(F.concat("base", "added")).alias("spans"))
+
+
+def page_main_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    return with_main_text(_table(spark, sf_dir, "pages")).select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is a good one, learnt from the labelled ones that are not held out."""
+    labels = _table(spark, sf_dir, "labels").where(~_held_out()).select("doc_id", F.col("quality").alias("label"))
+    scored = with_quality(_table(spark, sf_dir, "documents").select("doc_id", "text"), labels)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic, learnt from the labelled ones that are not held out."""
+    labels = _table(spark, sf_dir, "labels").where(~_held_out()).select("doc_id", F.col("toxic").alias("label"))
+    scored = with_toxicity(_table(spark, sf_dir, "documents").select("doc_id", "text"), labels).select("doc_id", "toxicity.*")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), F.col("sentences").alias("toxic_sentences"))
