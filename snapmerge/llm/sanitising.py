@@ -25,7 +25,7 @@ PATTERNS = {
 # What any text with a valid match contains.
 HINTS = {"email": r"@", "ip": r"[0-9]\.[0-9]+\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){12}", "phone": r"\+[0-9]"}
 CONTEXT_CHARS = 80
-MIN_MENTIONS = 3
+MIN_PLACES, MIN_PLACE_SHARE = 5, 0.8
 GENERALISE_FROM, REMOVE_FROM = 0.6, 0.9
 _NOT_WORD = r"[^\p{L}\p{N}]+"
 _SPAN = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
@@ -64,7 +64,7 @@ def _revealing_terms(texts: DataFrame, found: DataFrame, folder: str) -> DataFra
     """``value``, ``term`` and ``share`` of the value's information that the term discloses.
 
     ``found`` has a row for each distinct text with spans; each span has its surroundings. A pair counts if
-    it is seen between at least three different pairs of neighbouring words, and not mostly in copies.
+    the value is seen between at least five different pairs of neighbouring words, and not mostly in copies.
     """
     spark = texts.sparkSession
     near = found.select("text_key", F.explode("near").alias("n")).select("text_key", "n.*")
@@ -75,18 +75,24 @@ def _revealing_terms(texts: DataFrame, found: DataFrame, folder: str) -> DataFra
     sides = sides.select("text_key", "value", b.alias("b"), a.alias("a"))
     words = F.concat(F.slice("b", F.lit(2), F.greatest(F.size("b") - 1, F.lit(0))), F.slice("a", F.lit(1), F.greatest(F.size("a") - 1, F.lit(0))))
     seen = sides.select("text_key", "value", F.xxhash64(F.try_element_at("b", F.lit(-1)), F.try_element_at("a", F.lit(1))).alias("place"), F.explode(F.array_distinct(words)).alias("term"))
-    seen = seen.where(F.length("term") >= 3).groupBy("value", "term", "place").agg(F.count_distinct("text_key").alias("texts"))
-    pairs = seen.groupBy("value", "term").agg(F.count("*").alias("places"), F.sum("texts").alias("together"))
-    pairs.where((F.col("places") >= MIN_MENTIONS) & (2 * F.col("places") >= F.col("together"))).write.parquet(f"{folder}/pairs")
+    seen = seen.where(F.length("term") >= 3)
+    total = F.lit(texts.count()).cast("double")
+    with_value = near.groupBy("value").agg(F.count_distinct("text_key").alias("with_value"))
+    pairs = seen.groupBy("value", "term", "place").agg(F.count_distinct("text_key").alias("texts"))
+    pairs = pairs.groupBy("value", "term").agg(F.count("*").alias("places"), F.sum("texts").alias("together"))
+    pairs = pairs.where((F.col("places") >= MIN_PLACES) & (F.col("places") >= MIN_PLACE_SHARE * F.col("together"))).join(with_value, "value")
+
+    def share(with_term: str) -> Column:
+        together = F.least("together", "with_value")
+        return F.log(total * together / (F.col("with_value") * F.col(with_term))) / F.log((total + 1) / F.col("with_value"))
+
+    # A term is in at least as many texts as it is seen in beside any value; common words end here.
+    at_least = seen.groupBy("term").agg(F.count_distinct("text_key").alias("at_least"))
+    pairs.join(at_least, "term").where(share("at_least") >= GENERALISE_FROM).drop("at_least").write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
-
-    with_value = near.select("text_key", "value").distinct().join(pairs.select("value").distinct(), "value").groupBy("value").agg(F.count("*").alias("with_value"))
     terms = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), _NOT_WORD))).alias("term"))
-    with_term = terms.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("with_term"))
-    total = F.lit(texts.count()).cast("double")
-    together = F.least("together", "with_value", "with_term")
-    share = F.log(total * together / (F.col("with_value") * F.col("with_term"))) / F.log((total + 1) / F.col("with_value"))
-    return pairs.join(with_value, "value").join(with_term, "term").select("value", "term", share.alias("share")).where(F.col("share") >= GENERALISE_FROM)
+    with_term = terms.groupBy("term").agg(F.count("*").alias("with_term"))  # before the join, which a common term would swell
+    return pairs.join(with_term, "term").select("value", "term", share("with_term").alias("share")).where(F.col("share") >= GENERALISE_FROM)
 
 
 def spans_by_text(docs: DataFrame, text_column: str = "text") -> DataFrame:
