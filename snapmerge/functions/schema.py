@@ -99,6 +99,20 @@ def merged_columns(
     return planned
 
 
+def exact_cast(col: Column, source: T.DataType, target: T.DataType) -> Column:
+    """``col`` as ``target``, or an error for a value that ``target`` cannot hold exactly.
+
+    Text must parse as the target type; any other value must convert back to itself. The session's
+    ANSI setting makes no difference.
+    """
+    if isinstance(target, T.StringType):
+        return col.cast(target)
+    converted = col.try_cast(target)
+    kept = converted.isNotNull() if isinstance(source, T.StringType) else converted.try_cast(source).eqNullSafe(col)
+    problem = F.concat(F.lit("cannot convert exactly to " + target.simpleString() + ": "), col.cast("string"))
+    return F.when(col.isNull() | kept, converted).otherwise(F.raise_error(problem).cast(target))
+
+
 def _side(plan: Sequence[MergedColumn], from_current: bool) -> list[Column]:
     cols = []
     for m in plan:
@@ -109,7 +123,7 @@ def _side(plan: Sequence[MergedColumn], from_current: bool) -> list[Column]:
         elif src_type == m.dtype:
             cols.append(F.col(f"`{src}`").alias(m.name))
         else:
-            cols.append(F.col(f"`{src}`").cast(m.dtype).alias(m.name))
+            cols.append(exact_cast(F.col(f"`{src}`"), src_type, m.dtype).alias(m.name))
     return cols
 
 
@@ -121,8 +135,8 @@ def align(
     """Return ``(current, delta)`` projected onto their merged schema.
 
     Both results have identical column names, order and types, so they can be united by
-    position or by name. Shared columns of another type are converted with a plain cast, which
-    under ANSI mode fails on a value that does not convert exactly instead of turning it into NULL.
+    position or by name. Shared columns of another type are converted by ``exact_cast``, which fails
+    on a value that does not convert exactly instead of changing it.
     """
     plan = merged_columns(current, delta, new_columns_as_string)
     return current.select(*_side(plan, True)), delta.select(*_side(plan, False))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 def strip_carriage_return(col: Column) -> Column:
     """Drop one trailing carriage return, which ends a line of a CRLF file and is not data."""
-    return F.regexp_replace(col, "\r$", "")
+    return F.regexp_replace(col, r"\r\z", "")
 
 
 def field_count(col: Column, sep: str = "|", quote: str = '"') -> Column:

@@ -55,20 +55,21 @@ def retain_unmatched(current: DataFrame, delta: DataFrame, keys: str | Sequence[
     """Snapshot rows whose key equals no delta key: the rows an upsert keeps.
 
     Equality is plain (not null-safe), so a NULL key never matches. The delta contributes only its
-    distinct non-NULL keys: the aggregation is partial on the map side, which collapses a hot key
-    that fills a large share of the delta before anything is shuffled, and keeps the join's build
-    side as small as the number of changed keys. The join strategy (broadcast or sort-merge) is left
-    to adaptive execution, which measures that key set at run time. The snapshot's column order is
-    kept, key included.
+    non-NULL keys, each once per task, which collapses a key that fills a large share of the delta.
+    Duplicates are removed per task rather than overall because an aggregation by the join key right
+    below the join would keep adaptive execution from splitting a hot key on the snapshot side. The
+    join strategy (broadcast or sort-merge) is left to adaptive execution, which measures the key set
+    at run time. The snapshot's column order is kept, key included.
     """
     key_list = _keys(keys)
     cur_keys = [resolve_column(current, k) for k in key_list]
     delta_keys = [resolve_column(delta, k) for k in key_list]
     aliases = [f"__delta_key_{i}" for i in range(len(key_list))]
     key_side = (
-        delta.select(*[F.col(f"`{k}`").alias(a) for k, a in zip(delta_keys, aliases)])
+        delta.select(*[F.col(f"`{k}`").alias(a) for k, a in zip(delta_keys, aliases)], F.spark_partition_id().alias("__task"))
         .where(reduce(lambda a, b: a & b, [F.col(a).isNotNull() for a in aliases]))
         .distinct()
+        .drop("__task")
     )
     return current.join(key_side, _key_condition(current, key_side, cur_keys, aliases), "left_anti")
 

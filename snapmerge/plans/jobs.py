@@ -135,6 +135,9 @@ def commit_staged(
     return found
 
 
+STAGED_DATE = "snapmerge.staged_date"
+
+
 def run_cycle(
     spark: SparkSession,
     database: str,
@@ -148,16 +151,25 @@ def run_cycle(
     """Merge one table for one date and publish it. Returns False when the date has no partition.
 
     The table is addressed directly, so no catalog listing runs; the partition check reads
-    metadata only.
+    metadata only. Staging is marked with its load date, so a cycle that stopped while it replaced the
+    current table is finished by the next one, and its date is not merged twice.
     """
     check_load_date(date)
     res = Resource(LogicalDatabase(database, prefix), table)
     if not has_partition(spark, res, date, date_col):
         return False
+    _ensure_database(spark, res.db.current)
+    if not spark.catalog.tableExists(res.current) and spark.catalog.tableExists(res.staging):
+        # An earlier cycle stopped while it replaced the current table; staging still holds its result.
+        marks = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {res.staging}").collect()}
+        if STAGED_DATE in marks:
+            save_table(spark.table(res.staging), res.current, "overwrite")
+            if marks[STAGED_DATE] == date:
+                return True
     staged = plan_merge(spark, res, date, keys, date_col, new_columns_as_string)
     _ensure_database(spark, res.db.staging)
     save_table(staged, res.staging, "overwrite")
-    _ensure_database(spark, res.db.current)
+    spark.sql(f"ALTER TABLE {res.staging} SET TBLPROPERTIES ('{STAGED_DATE}' = '{date}')")
     save_table(spark.table(res.staging), res.current, "overwrite")
     return True
 
@@ -186,7 +198,9 @@ class ProgressLog:
                     .where((F.col("database") == database) & (F.col("table_name") == table))
                     .select("load_date", "status", "source").distinct().collect()
                 )
-            except AnalysisException:
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise  # an unreadable log is not an empty one
                 rows = []
             for r in rows:
                 self.status.setdefault(r.load_date, {})[r.status] = r.source
@@ -243,6 +257,14 @@ def stage_and_publish(
     return True
 
 
+def publish_outstanding(spark: SparkSession, resource: Resource, log: ProgressLog) -> list[str]:
+    """Publish a date that was staged but not published, before another date replaces it in staging."""
+    waiting = [d for d in log.status if log.has(d, STAGED) and not log.has(d, PUBLISHED)]
+    for d in waiting:
+        stage_and_publish(spark, resource, d, lambda: None, log, log.source_of(d, STAGED))
+    return waiting
+
+
 def replay_dates(
     spark: SparkSession,
     database: str,
@@ -257,8 +279,8 @@ def replay_dates(
 
     The snapshot is published after every date, so each date sees the previous one's result and the
     last date run wins for every key it carries. With a ``progress_path`` every step is logged
-    (see ``ProgressLog``): a replay that stopped resumes at the first date not yet published and
-    never merges a date twice. The log assumes no other job writes this table's staging zone while
+    (see ``ProgressLog``): a replay that stopped first publishes the date it had staged, then resumes
+    at the first date not yet published, and never merges a date twice. The log assumes no other job writes this table's staging zone while
     the replay runs. Returns the dates published in this call.
     """
     for d in dates:
@@ -274,7 +296,8 @@ def replay_dates(
 
         return build
 
-    return [d for d in sorted(set(dates)) if stage_and_publish(spark, res, d, staged_for(d), log)]
+    finished = publish_outstanding(spark, res, log)
+    return finished + [d for d in sorted(set(dates)) if stage_and_publish(spark, res, d, staged_for(d), log)]
 
 
 def run_pipeline(

@@ -9,15 +9,18 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from snapmerge.functions.derive import derive_columns
-from snapmerge.sources.readers import EXTRACT_DATE_PATTERN, REGISTER_COLUMNS, csv_options, extract_columns, read_extract_files
+from snapmerge.sources.readers import EXTRACT_DATE_PATTERN, REGISTER_COLUMNS, csv_options, extract_columns
 from snapmerge.sources.specs import check_source_spec
 from snapmerge.streaming.progress import done_items, record_done
+from snapmerge.workspace import scratch_folder
 
 
 def extract_file_stream(
@@ -57,44 +60,47 @@ def load_extract_batch(
     batch: DataFrame,
     table: str,
     log_path: str,
+    batch_id: int,
     date_col: str = "TECHNICAL_DATE",
     columns: Sequence[str] = REGISTER_COLUMNS,
 ) -> list[str]:
-    """Load one batch of extract rows (with their file paths in ``__source_file``) into ``table``.
+    """Append one batch of extract rows (with their file paths in ``__source_file``) to ``table``.
 
-    The batch's files are first added to a log of loaded files. Every load date the batch touches is
-    then rebuilt from all logged files of that date and replaces its partition. The partition's
-    content depends only on the set of logged files, so running the same batch again (after a
-    restart) changes nothing: no row is lost or repeated. A date whose files arrive over several
-    batches is re-read once per batch; daily extracts keep that small. Returns the dates loaded.
+    Rows that the table already has stay. Before the append, the data files of the partitions it touches
+    are logged under the batch's number; afterwards the batch is logged as done. A batch that comes back
+    after that is skipped. One that comes back without it was interrupted: its partitions are put back to
+    the logged files plus the batch's rows, so nothing is lost or repeated. Other jobs may add rows between
+    batches, but not to the same partitions while a batch is being loaded. Returns the dates loaded.
     """
-    arrived = batch.select(FILE_COL, date_col).distinct().collect()
-    unnamed = [r[0] for r in arrived if r[1] is None]
+    unnamed = batch.where(F.col(date_col).isNull()).select(FILE_COL).distinct().limit(5).collect()
     if unnamed:
-        raise ValueError(f"extract files without a yyyyMMdd load date in their name: {unnamed[:5]}")
-    record_done(spark, log_path, table, sorted({f"{r[1]}\t{r[0]}" for r in arrived}))
-    touched = sorted({r[1] for r in arrived})
-    if not touched:
-        return []
-    logged = [item.split("\t", 1) for item in done_items(spark, log_path, table)]
-    files = sorted({f for d, f in logged if d in touched})
-    rebuilt = read_extract_files(spark, files, columns, date_col=date_col).persist()
-    try:
-        if not spark.catalog.tableExists(table):
-            rebuilt.write.format("parquet").partitionBy(date_col).saveAsTable(table)
-        else:
-            view = f"extract_rebuild_{uuid.uuid4().hex[:12]}"
-            rebuilt.createOrReplaceTempView(view)
-            cols = ", ".join(f"`{c}`" for c in columns)
-            for d in touched:
-                spark.sql(
-                    f"INSERT OVERWRITE TABLE {table} PARTITION (`{date_col}` = :d) "
-                    f"SELECT {cols} FROM {view} WHERE `{date_col}` = :d",
-                    args={"d": d},
-                )
+        raise ValueError(f"extract files without a yyyyMMdd load date in their name: {[r[0] for r in unnamed]}")
+    touched = sorted(r[0] for r in batch.select(date_col).distinct().collect())
+    log = {item.split("\t", 1)[1] for item in done_items(spark, log_path, table, f"{batch_id}\t")}
+    if "done" in log or not touched:
+        return touched
+    if not spark.catalog.tableExists(table):
+        fields = ", ".join(f"`{c}` STRING" for c in [*columns, date_col])
+        spark.sql(f"CREATE TABLE {table} ({fields}) USING parquet PARTITIONED BY (`{date_col}`)")
+    rows = batch.select(*[F.col(f"`{c}`") for c in columns], date_col)
+    there = spark.table(table).where(F.col(date_col).isin(touched))
+    files = {unquote(path.rsplit("/", 1)[1]) for path in there.inputFiles()}
+    if "begun" not in log:
+        record_done(spark, log_path, table, [f"{batch_id}\t{x}" for x in ["begun", *sorted(files)]])
+    elif files - log:
+        folder = scratch_folder(spark, "extract-restore")  # a table cannot be replaced by what is read from it
+        kept = there.where(F.col("_metadata.file_name").isin(sorted(files & log)))
+        kept.select(*rows.columns).unionByName(rows).write.parquet(folder)
+        restored = spark.read.schema(rows.schema).parquet(folder)
+        for d in touched:
+            view = f"extract_restore_{uuid.uuid4().hex[:12]}"
+            restored.where(F.col(date_col) == d).drop(date_col).createOrReplaceTempView(view)
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{date_col}` = :d) SELECT * FROM {view}", args={"d": d})
             spark.catalog.dropTempView(view)
-    finally:
-        rebuilt.unpersist()
+        record_done(spark, log_path, table, [f"{batch_id}\tdone"])
+        return touched
+    rows.hint("rebalance", date_col).write.insertInto(table)
+    record_done(spark, log_path, table, [f"{batch_id}\tdone"])
     return touched
 
 
@@ -110,7 +116,7 @@ def start_extract_ingest(
 ) -> StreamingQuery:
     """Load extract files as they arrive into ``table``, partitioned by the load date.
 
-    Progress is kept in the checkpoint: the stream's own offsets plus the log of loaded files, so a
+    Progress is kept in the checkpoint: the stream's own offsets plus the log of loaded batches, so a
     restart resumes with the files not yet committed and a replayed batch repeats nothing (see
     ``load_extract_batch``).
     """
@@ -118,10 +124,10 @@ def start_extract_ingest(
     stream = extract_file_stream(
         spark, source_dir, date_col=date_col, max_files_per_trigger=max_files_per_trigger, file_col=FILE_COL
     )
-    log = f"{root}/loaded_files"
+    log = f"{root}/loaded_batches"
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        load_extract_batch(batch.sparkSession, batch, table, log, date_col)
+        load_extract_batch(batch.sparkSession, batch, table, log, batch_id, date_col)
 
     writer = stream.writeStream.option("checkpointLocation", f"{root}/stream").foreachBatch(load)
     return start_query(writer, available_now, processing_time)

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from snapmerge.functions.dates import is_iso_date
 from snapmerge.operators.merge import DEFAULT_DATE_COL, DEFAULT_KEYS, upsert
 from snapmerge.plans.catalog import Resource
-from snapmerge.plans.jobs import PUBLISHED, STAGED, ProgressLog, stage_and_publish
+from snapmerge.plans.jobs import PUBLISHED, STAGED, ProgressLog, publish_outstanding, stage_and_publish
 from snapmerge.streaming.files import start_query
 
 
@@ -27,14 +27,18 @@ def apply_dates(
     batch_id: int | None = None,
 ) -> list[str]:
     """Upsert each load date of ``batch`` into the snapshot, in ascending date order, publishing
-    after every date. Rows whose date is not an ISO calendar date are appended to
-    ``rejected_path`` instead. Each date goes through ``stage_and_publish`` with a progress log, so
+    after every date. Rows whose date is not an ISO calendar date go to ``rejected_path``
+    instead, in a folder for each batch. Each date goes through ``stage_and_publish`` with a progress log, so
     a date already applied is skipped and a date stopped between staging and publishing is only
     published. A date that an earlier, different micro-batch already applied means the source
     split that date over batches; its new rows cannot be applied without repeating the date, so
     the batch fails instead of dropping them."""
     iso = is_iso_date(F.col(date_col))
-    batch.where(~iso).write.mode("append").parquet(rejected_path)
+    rejected = batch.where(~iso)
+    if batch_id is None:
+        rejected.write.mode("append").parquet(rejected_path)
+    else:
+        rejected.write.mode("overwrite").parquet(f"{rejected_path}/batch-{batch_id}")  # a replayed batch writes the same folder
     dates = sorted(r[0] for r in batch.where(iso).select(date_col).distinct().collect())
     log = ProgressLog(spark, log_path, resource.db.landing, resource.table)
     source = None if batch_id is None else str(batch_id)
@@ -47,7 +51,8 @@ def apply_dates(
     def staged_for(d: str):
         return lambda: upsert(spark.table(resource.current), batch.where(F.col(date_col) == d).drop(date_col), keys)
 
-    return [d for d in dates if stage_and_publish(spark, resource, d, staged_for(d), log, source)]
+    finished = publish_outstanding(spark, resource, log)
+    return finished + [d for d in dates if stage_and_publish(spark, resource, d, staged_for(d), log, source)]
 
 
 def start_landing_upsert(

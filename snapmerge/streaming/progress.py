@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 LOG_SCHEMA = "scope string, item string, done_at timestamp"
 
 
-def done_items(spark: SparkSession, log_path: str, scope: str) -> set[str]:
-    """Items already recorded for ``scope`` (an empty set when the log does not exist yet)."""
+def done_items(spark: SparkSession, log_path: str, scope: str, prefix: str = "") -> set[str]:
+    """Items recorded for ``scope`` that start with ``prefix`` (an empty set when the log does not exist yet)."""
     try:
-        rows = spark.read.schema(LOG_SCHEMA).json(log_path).where(F.col("scope") == scope).select("item").distinct().collect()
-    except AnalysisException:
+        rows = spark.read.schema(LOG_SCHEMA).json(log_path).where((F.col("scope") == scope) & F.col("item").startswith(prefix)).select("item").distinct().collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise  # an unreadable log is not an empty one
         return set()
     return {r.item for r in rows}
 

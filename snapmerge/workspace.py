@@ -1,9 +1,9 @@
 """Shared scratch folders for jobs that write intermediate files or tables.
 
 Scratch space lives under the session's checkpoint folder (``spark.checkpoint.dir`` or the folder
-set with ``setCheckpointDir``), which a cluster points at storage every executor can reach. Only when
-the session names none (a local run or a test) does this module make a local temporary folder and
-register it as the checkpoint folder.
+set with ``setCheckpointDir``), which a cluster points at storage every executor can reach. Where the
+session names none, a local run gets a temporary folder as its checkpoint folder; on a cluster that is an
+error, because executors would each write to their own disk.
 """
 
 from __future__ import annotations
@@ -14,11 +14,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _temporary_folder(master: str) -> str:
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError(f"set spark.checkpoint.dir to a folder that all executors share; {master} is not a local run")
+    return tempfile.mkdtemp(prefix="snapmerge-ckpt-")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, set to a new local temporary folder only when unset.
 
     Sessions without a ``SparkContext`` handle (Spark Connect) use the ``spark.checkpoint.dir``
-    setting, falling back to a local temporary folder for local runs.
+    setting.
     """
     try:
         sc = spark.sparkContext
@@ -26,12 +32,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         sc = None
     if sc is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        return (configured or tempfile.mkdtemp(prefix="snapmerge-ckpt-")).rstrip("/")
+        return (configured or _temporary_folder(spark.conf.get("spark.master", "a remote session"))).rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="snapmerge-ckpt-"))
+    sc.setCheckpointDir(configured or _temporary_folder(sc.master))
     return sc.getCheckpointDir().rstrip("/")
 
 

@@ -179,6 +179,7 @@ def test_sort_merge_and_skew_split_paths_give_the_same_rows(spark):
         assert Counter(tuple(r) for r in out.collect()) == expected
         plan = plan_text(out)
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        assert "skew=true" in plan
     finally:
         for k, v in old.items():
             if v is None:

@@ -60,7 +60,7 @@ def test_landing_stream_applies_each_date_once_in_order(spark, tmp_dir):
         q = start_landing_upsert(spark, f"{tmp_dir}/src", spark.createDataFrame([], schema).schema, res, f"{tmp_dir}/ckpt")
         q.awaitTermination()
     assert rows(spark.table(res.current)) == [(None, "n1"), (None, "z"), (1, "a3"), (2, "b1")]
-    rejected = spark.read.parquet(f"{tmp_dir}/ckpt/rejected_rows")
+    rejected = spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_dir}/ckpt/rejected_rows")
     assert [tuple(r) for r in rejected.collect()] == [(2, "bad", "2024.03.03")]
 
 
@@ -98,7 +98,49 @@ def test_replayed_extract_batch_repeats_nothing(spark, tmp_dir):
     log = f"{tmp_dir}/log"
     first = read_extract_files(spark, [f"{tmp_dir}/in/rc_firma_20240301_0000.csv", f"{tmp_dir}/in/rc_firma_20240302_0000.csv"], file_col=FILE_COL)
     second = read_extract_files(spark, [f"{tmp_dir}/in/rc_firma_20240302_0001.csv"], file_col=FILE_COL)
-    for batch in (first, first, second, second, first):
-        load_extract_batch(spark, batch, table, log)
-    got = sorted((r.ID, r.TECHNICAL_DATE) for r in spark.table(table).collect())
-    assert got == [("1", "2024-03-01"), ("2", "2024-03-01"), ("3", "2024-03-02"), ("4", "2024-03-02")]
+    load_extract_batch(spark, first, table, log, 0)
+    load_extract_batch(spark, first, table, log, 0)
+    spark.sql(f"INSERT INTO {table} (ID, TECHNICAL_DATE) VALUES ('9', '2024-03-02')")  # another job's row
+    os.rename(f"{tmp_dir}/in/rc_firma_20240302_0000.csv", f"{tmp_dir}/archived.csv")
+    load_extract_batch(spark, second, table, log, 1)
+    expected = [("1", "2024-03-01"), ("2", "2024-03-01"), ("3", "2024-03-02"), ("4", "2024-03-02"), ("9", "2024-03-02")]
+    assert sorted((r.ID, r.TECHNICAL_DATE) for r in spark.table(table).collect()) == expected
+
+
+def test_interrupted_extract_batch_is_restored(spark, tmp_dir, monkeypatch):
+    import pytest
+
+    from snapmerge.sources.readers import read_extract_files
+    from snapmerge.streaming import files
+
+    db = f"s{unique_tag()}"
+    spark.sql(f"CREATE DATABASE {db} LOCATION '{tmp_dir}/db'")
+    table, log = f"{db}.firma", f"{tmp_dir}/log"
+    # Made-up register lines.
+    write_text(f"{tmp_dir}/in/rc_firma_20240301_0000.csv", f"{HEADER}\n1|J1|A\n")
+    write_text(f"{tmp_dir}/in/rc_firma_20240301_0001.csv", f"{HEADER}\n2|J2|B\n")
+    batches = [read_extract_files(spark, [f"{tmp_dir}/in/rc_firma_20240301_000{i}.csv"], file_col=files.FILE_COL) for i in (0, 1)]
+    record = files.record_done
+
+    def stop_before_done(spark, path, scope, items):
+        if items[0].endswith("done"):
+            raise RuntimeError("stopped")
+        record(spark, path, scope, items)
+
+    for i, batch in enumerate(batches):
+        monkeypatch.setattr(files, "record_done", stop_before_done)
+        with pytest.raises(RuntimeError):
+            files.load_extract_batch(spark, batch, table, log, i)
+        monkeypatch.setattr(files, "record_done", record)
+        files.load_extract_batch(spark, batch, table, log, i)
+        assert sorted(r.ID for r in spark.table(table).collect()) == ["1", "2"][: i + 1]
+
+
+def test_replayed_landing_batch_keeps_one_copy_of_rejected_rows(spark, tmp_dir):
+    from snapmerge.streaming.landing import apply_dates
+
+    res = Resource(LogicalDatabase("rc", f"l{unique_tag()}_"), "firma")
+    batch = spark.createDataFrame([(2, "bad", "2024.03.03")], "ID long, v string, TECHNICAL_DATE string")
+    for _ in range(2):
+        apply_dates(spark, batch, res, ["ID"], "TECHNICAL_DATE", f"{tmp_dir}/log", f"{tmp_dir}/rejected", 4)
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_dir}/rejected").count() == 1
