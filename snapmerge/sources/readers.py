@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from snapmerge.functions.dates import date_from_compact
 from snapmerge.sources.specs import check_source_spec, parse_schema
@@ -29,17 +30,53 @@ REGISTER_COLUMNS: tuple[str, ...] = (
 EXTRACT_DATE_PATTERN = r"_([0-9]{8})_[0-9]+\.[A-Za-z]+$"
 
 
+# What text counts as a value of a type; everything else is NULL.
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+DECIMAL_NUMBER = r"^ *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+DATE_OR_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?\z"
+
+
+def typed_text(text: Column, kind: T.DataType) -> Column:
+    """A text field as a declared type, or NULL if it is not written as one.
+
+    Whole numbers have digits only, decimal ones may have surrounding blanks, and dates and times are
+    written ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss``.
+    """
+    if isinstance(kind, T.StringType):
+        return text
+    if isinstance(kind, T.IntegralType):
+        return F.when(text.rlike(WHOLE_NUMBER), text.try_cast(kind))
+    if isinstance(kind, (T.FractionalType, T.DecimalType)):
+        return F.when(text.rlike(DECIMAL_NUMBER), F.trim(text).try_cast(kind))
+    if isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return F.when(text.rlike(DATE_OR_TIME), text.try_cast("timestamp_ntz").try_cast(kind))
+    return text.try_cast(kind)
+
+
+def load_spec(reader: DataFrameReader | DataStreamReader, spec: Mapping[str, Any]) -> DataFrame:
+    """Load a checked spec with a batch or streaming reader.
+
+    Delimited text is read as text and converted by ``typed_text``, the same way for files and streams.
+    Specs with a parsing mode other than the permissive one, or with date formats of their own, keep
+    Spark's parser.
+    """
+    options, schema = {k.lower(): v for k, v in spec["options"].items()}, spec["schema"]
+    reader = reader.format(spec["format"]).options(**spec["options"])
+    own_parser = options.get("mode", "permissive").lower() != "permissive" or any(k.endswith("format") for k in options)
+    as_text = schema is not None and spec["format"].lower() == "csv" and not own_parser
+    if schema is not None:
+        reader = reader.schema(T.StructType([T.StructField(f.name, T.StringType()) for f in schema]) if as_text else schema)
+    path = spec.get("path")
+    df = reader.load(path) if path is not None else reader.load()
+    return df.select(*(typed_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in schema)) if as_text else df
+
+
 def read_source(spark: SparkSession, spec: Mapping[str, Any]) -> DataFrame:
     """Read a source described by ``{format, path, options, schema}``.
 
     With a declared schema nothing is inferred, so the scan needs no extra pass over the files.
     """
-    s = check_source_spec(spec)
-    reader = spark.read.format(s["format"]).options(**s["options"])
-    if s["schema"] is not None:
-        reader = reader.schema(s["schema"])
-    path = s.get("path")
-    return reader.load(path) if path is not None else reader.load()
+    return load_spec(spark.read, check_source_spec(spec))
 
 
 def csv_options(sep: str, header: bool = True, **extra: Any) -> dict[str, str]:
@@ -68,8 +105,7 @@ def read_csv_typed(
 ) -> DataFrame:
     """Delimited text with a header and a declared schema (``StructType``, JSON form or DDL).
 
-    No ``dateFormat`` is set on purpose: Spark's default date parsing takes both ``yyyy-MM-dd`` and
-    ``yyyy-MM-dd HH:mm:ss`` text, while an explicit ``yyyy-MM-dd`` pattern would turn the latter into NULL.
+    Fields that are not written as their type are NULL; see ``typed_text``.
     """
     return read_source(
         spark,

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from snapmerge.functions.derive import derive_columns
-from snapmerge.sources.readers import EXTRACT_DATE_PATTERN, REGISTER_COLUMNS, csv_options, extract_columns
+from snapmerge.sources.readers import EXTRACT_DATE_PATTERN, REGISTER_COLUMNS, csv_options, extract_columns, load_spec
 from snapmerge.sources.specs import check_source_spec
 from snapmerge.streaming.progress import done_items, record_done
 from snapmerge.workspace import scratch_folder
@@ -154,8 +154,7 @@ def start_pipeline_stream(
     spec = check_source_spec(input_spec)
     if spec["schema"] is None:
         raise ValueError("a streaming source needs a declared schema")
-    reader = spark.readStream.format(spec["format"]).options(**spec["options"]).schema(spec["schema"])
-    df = derive_columns(reader.load(spec["path"]), fields)
+    df = derive_columns(load_spec(spark.readStream, spec), fields)
     if transform is not None:
         df = df.transform(transform)
     writer = (

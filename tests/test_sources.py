@@ -177,3 +177,16 @@ def test_append_pads_missing_columns_and_rejects_new_ones(spark, tmp_dir):
         append_table(spark, spark.createDataFrame([(3, "c", 1, "new")], "ID long, v string, n int, extra string"), "t_app.x")
     assert spark.table("t_app.x").count() == 2
     spark.sql("DROP DATABASE t_app CASCADE")
+
+
+def test_typed_text_takes_only_the_declared_forms(spark, tmp_dir):
+    # Made-up person rows: each line has one odd form for age, height and birth date.
+    from snapmerge.sources.readers import read_csv_typed
+
+    odd = [("12d", "1.72", "1990"), ("0x1p3", "170 ", "1990-05"), ("NaN", "tall", "1990-1-2"), ("Infinity", "", "1990-05-12 junk"), ("n/a", "9999999999", "1990-02-30"), ("", "1e2", "12/05/1990")]
+    good = [(" 34.5 ", "170", "1990-05-12"), (".5", "-1", "1990-05-12 10:30:00")]
+    with open(f"{tmp_dir}/people.csv", "w") as f:
+        f.write("Name;Age;Height;Born\n" + "".join(f" x ;{';'.join(r)}\n" for r in odd + good))
+    people = read_csv_typed(spark, f"{tmp_dir}/people.csv", "Name string, Age double, Height int, Born date").collect()
+    assert {tuple(r) for r in people[:6]} == {(" x ", None, None, None)}
+    assert [(r.Age, r.Height, str(r.Born)) for r in people[6:]] == [(34.5, 170, "1990-05-12"), (0.5, -1, "1990-05-12")]
