@@ -10,6 +10,7 @@ from snapmerge.plans.catalog import (
     scan_table,
     staged_tables,
 )
+from snapmerge.plans.extract_loads import load_extract_files
 from snapmerge.plans.jobs import (
     MissingCurrentTable,
     commit_staged,
@@ -27,6 +28,7 @@ __all__ = [
     "commit_staged",
     "create_zones",
     "list_tables",
+    "load_extract_files",
     "logical_databases",
     "merge_databases",
     "pending_tables",
