@@ -47,6 +47,15 @@ def check_load_date(date: str) -> str:
     return date
 
 
+def is_load_date(text: str) -> bool:
+    """Whether ``check_load_date`` accepts the text."""
+    try:
+        check_load_date(text)
+    except ValueError:
+        return False
+    return True
+
+
 def date_from_compact(col: Column) -> Column:
     """``yyyyMMdd`` text to ``yyyy-MM-dd`` text; anything else gives NULL."""
     return F.when(

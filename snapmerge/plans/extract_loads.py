@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from snapmerge.functions.dates import is_iso_date
 from snapmerge.operators.merge import DEFAULT_DATE_COL, DEFAULT_KEYS
-from snapmerge.plans.catalog import Resource, quote
+from snapmerge.plans.catalog import Resource, landed_dates, quote
 from snapmerge.plans.jobs import replay_dates
 from snapmerge.sources.readers import read_extract_files
 from snapmerge.sources.writers import ingest_table, overwrite_table
@@ -57,5 +57,5 @@ def load_extract_files(
     usable, others = split_usable(lines, schema, date_col)
     ingest_table(spark, usable, resource.landing, date_col)
     overwrite_table(others, f"{quote(resource.db.landing)}.{quote(resource.table + '_set_aside')}")
-    dates = [r[0] for r in spark.table(resource.landing).select(date_col).distinct().collect()]
+    dates = landed_dates(spark, resource, date_col)
     return replay_dates(spark, resource.db.name, resource.table, dates, keys, progress_path, date_col, resource.db.prefix)

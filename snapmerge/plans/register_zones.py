@@ -13,13 +13,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapmerge.functions.dates import is_iso_date
 from snapmerge.operators.compare import equals_as_multiset
 from snapmerge.operators.reports import key_profile
 from snapmerge.plans.catalog import (
     LogicalDatabase,
     Resource,
     create_zones,
+    landed_dates,
     pending_tables,
     quote,
     scan_table,
@@ -135,17 +135,15 @@ def load_one_date(spark: SparkSession, folder: str, date: str = "2024-03-12") ->
     return reg.table("rc", "firma", "current")
 
 
-def _iso_dates(landing: DataFrame, first: str, last: str) -> list[str]:
-    """Distinct ISO load-date values within ``[first, last]``; a list of dates, not of rows."""
-    d = F.col("TECHNICAL_DATE")
-    rows = landing.where(is_iso_date(d) & (d >= first) & (d <= last)).select(d).distinct().collect()
-    return sorted(r[0] for r in rows)
+def _dates_between(reg: Register, first: str, last: str) -> list[str]:
+    """Load dates of the firm feed within ``[first, last]``."""
+    return [d for d in landed_dates(reg.spark, reg.resource("rc", "firma"), "TECHNICAL_DATE") if first <= d <= last]
 
 
 def replay_month_in_date_order(spark: SparkSession, folder: str) -> DataFrame:
     """Merge and publish every March load date in ascending order; return the final snapshot."""
     reg = Register(spark, folder, FIRM_ONLY, label="replay-month")
-    dates = _iso_dates(reg.table("rc", "firma", "landing"), "2024-03-01", "2024-03-28")
+    dates = _dates_between(reg, "2024-03-01", "2024-03-28")
     replay_dates(spark, "rc", "firma", dates, ["ID"], progress_path=f"{reg.location}/progress", prefix=reg.prefix)
     return reg.table("rc", "firma", "current")
 
@@ -153,10 +151,9 @@ def replay_month_in_date_order(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_late_dates(spark: SparkSession, folder: str) -> DataFrame:
     """After the March replay, run the late February dates; the last run wins for each key."""
     reg = Register(spark, folder, FIRM_ONLY, label="backfill")
-    landing = reg.table("rc", "firma", "landing")
     progress = f"{reg.location}/progress"
-    replay_dates(spark, "rc", "firma", _iso_dates(landing, "2024-03-01", "2024-03-31"), ["ID"], progress, prefix=reg.prefix)
-    late = _iso_dates(landing, "2024-02-19", "2024-02-28")
+    replay_dates(spark, "rc", "firma", _dates_between(reg, "2024-03-01", "2024-03-31"), ["ID"], progress, prefix=reg.prefix)
+    late = _dates_between(reg, "2024-02-19", "2024-02-28")
     replay_dates(spark, "rc", "firma", late, ["ID"], f"{reg.location}/progress-backfill", prefix=reg.prefix)
     return reg.table("rc", "firma", "current")
 
