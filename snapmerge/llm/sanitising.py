@@ -25,7 +25,7 @@ PATTERNS = {
 # What any text with a valid match contains.
 HINTS = {"email": r"@", "ip": r"[0-9]\.[0-9]+\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){12}", "phone": r"\+[0-9]"}
 CONTEXT_CHARS = 80
-MIN_PLACES, MIN_PLACE_SHARE = 5, 0.8
+MIN_PLACES, MIN_PLACE_SHARE = 3, 0.5
 GENERALISE_FROM, REMOVE_FROM = 0.6, 0.9
 _NOT_WORD = r"[^\p{L}\p{N}]+"
 _SPAN = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
@@ -63,33 +63,44 @@ def form_spans(text: Column) -> Column:
 def _revealing_terms(texts: DataFrame, found: DataFrame, folder: str) -> DataFrame:
     """``value``, ``term`` and ``share`` of the value's information that the term discloses.
 
-    ``found`` has a row for each distinct text with spans; each span has its surroundings. A pair counts if
-    the value is seen between at least five different pairs of neighbouring words, and not mostly in copies.
+    ``found`` has a row for each distinct text with spans; each span has its surroundings. A pair counts if it
+    is seen in at least three places, and not mostly in copies. Places differ in the words beside the value or
+    in the rest of the text, so that a fixed signature counts once for each letter that it ends.
     """
     spark = texts.sparkSession
     near = found.select("text_key", F.explode("near").alias("n")).select("text_key", "n.*")
-    sides = near.select(
+    with_value = near.groupBy("value").agg(F.count("*").alias("mentions"), F.count_distinct("text_key").alias("with_value"))
+    with_value.where(F.col("mentions") >= MIN_PLACES).drop("mentions").write.parquet(f"{folder}/values")
+    with_value = spark.read.parquet(f"{folder}/values")
+    sides = near.join(with_value, "value").select(
         "text_key", "value", F.split(F.lower("before"), _NOT_WORD).alias("b"), F.split(F.lower("after"), _NOT_WORD).alias("a")
     )  # the outermost word on either side may be cut, and is left out
     b, a = F.filter("b", lambda w: w != ""), F.filter("a", lambda w: w != "")
     sides = sides.select("text_key", "value", b.alias("b"), a.alias("a"))
     words = F.concat(F.slice("b", F.lit(2), F.greatest(F.size("b") - 1, F.lit(0))), F.slice("a", F.lit(1), F.greatest(F.size("a") - 1, F.lit(0))))
-    seen = sides.select("text_key", "value", F.xxhash64(F.try_element_at("b", F.lit(-1)), F.try_element_at("a", F.lit(1))).alias("place"), F.explode(F.array_distinct(words)).alias("term"))
+    beside = F.xxhash64(F.try_element_at("b", F.lit(-1)), F.try_element_at("a", F.lit(1)))
+    mentions = sides.groupBy("text_key", "value").agg(F.collect_list(F.struct(beside.alias("beside"), words.alias("words"))).alias("mentions"))
+    mentions = mentions.groupBy("text_key").agg(F.collect_list(F.struct("value", "mentions")).alias("values"))
+
+    # Near copies mostly share the lowest and the highest hash of their runs of four words.
+    whole = found.select("text_key", "text").join(mentions, "text_key").withColumn("words", F.split(F.lower("text"), _NOT_WORD))
+    whole = whole.withColumn("runs", F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda v, w: F.xxhash64(v, w)))
+    whole = whole.withColumn("runs", F.zip_with("runs", F.slice("runs", F.lit(3), F.size("runs")), lambda v, w: F.xxhash64(v, w)))
+    whole = whole.select("text_key", F.xxhash64(F.array_min("runs"), F.array_max("runs")).alias("origin"), F.explode("values").alias("v"))
+    seen = whole.select("text_key", "origin", "v.value", F.explode("v.mentions").alias("m"))
+    seen = seen.select("text_key", "value", F.xxhash64("origin", "m.beside").alias("place"), F.explode(F.array_distinct("m.words")).alias("term"))
     seen = seen.where(F.length("term") >= 3)
     total = F.lit(texts.count()).cast("double")
-    with_value = near.groupBy("value").agg(F.count_distinct("text_key").alias("with_value"))
     pairs = seen.groupBy("value", "term", "place").agg(F.count_distinct("text_key").alias("texts"))
     pairs = pairs.groupBy("value", "term").agg(F.count("*").alias("places"), F.sum("texts").alias("together"))
     pairs = pairs.where((F.col("places") >= MIN_PLACES) & (F.col("places") >= MIN_PLACE_SHARE * F.col("together"))).join(with_value, "value")
+    pairs.write.parquet(f"{folder}/pairs")
+    pairs = spark.read.parquet(f"{folder}/pairs")
 
     def share(with_term: str) -> Column:
         together = F.least("together", "with_value")
         return F.log(total * together / (F.col("with_value") * F.col(with_term))) / F.log((total + 1) / F.col("with_value"))
 
-    # A term is in at least as many texts as it is seen in beside any value; common words end here.
-    at_least = seen.groupBy("term").agg(F.count_distinct("text_key").alias("at_least"))
-    pairs.join(at_least, "term").where(share("at_least") >= GENERALISE_FROM).drop("at_least").write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
     terms = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), _NOT_WORD))).alias("term"))
     with_term = terms.groupBy("term").agg(F.count("*").alias("with_term"))  # before the join, which a common term would swell
     return pairs.join(with_term, "term").select("value", "term", share("with_term").alias("share")).where(F.col("share") >= GENERALISE_FROM)
@@ -109,8 +120,8 @@ def spans_by_text(docs: DataFrame, text_column: str = "text") -> DataFrame:
         )
 
     spans = texts.withColumn("base", form_spans(F.col("text"))).where(F.size("base") > 0)
-    spans = spans.select(F.md5("text").alias("text_key"), "base", F.transform("base", near).alias("near"))
-    spans.groupBy("text_key").agg(F.first("base").alias("base"), F.first("near").alias("near")).write.parquet(f"{folder}/base")
+    spans = spans.select(F.md5("text").alias("text_key"), "text", "base", F.transform("base", near).alias("near"))
+    spans.groupBy("text_key").agg(*(F.first(c).alias(c) for c in ("text", "base", "near"))).write.parquet(f"{folder}/base")
     found = spark.read.parquet(f"{folder}/base")
 
     _revealing_terms(texts, found, folder).write.parquet(f"{folder}/terms")
@@ -128,7 +139,7 @@ def spans_by_text(docs: DataFrame, text_column: str = "text") -> DataFrame:
     added = added.agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("added"))
     apart = F.filter("added", lambda t: ~F.exists("base", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     none = F.expr(f"cast(array() as {_SPAN})")
-    return found.drop("near").join(added, "text_key", "left").select("text_key", "base", F.coalesce(apart, none).alias("added"))
+    return found.drop("text", "near").join(added, "text_key", "left").select("text_key", "base", F.coalesce(apart, none).alias("added"))
 
 
 def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -192,6 +192,22 @@ def test_terms_that_reveal_a_value_are_masked(spark):
     assert masked[900]["text"] is None and len(masked) == docs.count()
 
 
+def masked_texts(spark, texts):
+    plain = [prose(30, 100 + i) for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate([*texts, *plain])), "doc_id bigint, text string")
+    return [r["text"] for r in sanitising.mask_personal_data(docs).orderBy("doc_id").collect()][: len(texts)]
+
+
+def test_terms_seen_in_few_places_or_a_fixed_signature_are_masked(spark):
+    # Made-up letters.
+    few = [f"{prose(9, i)} Zorbax w{i} joe@site.org v{i} {prose(9, i + 50)}" for i in range(3)]
+    signed = [f"{prose(25, i + 20)} yours Quimby Ltd ann@site.org office" for i in range(6)]
+    copies = [f"{prose(60, 9)} Vantor Ltd bob@site.org office {prose(60, 10)} edit{i}" for i in range(12)]
+    masked = masked_texts(spark, [*few, *signed, *copies])
+    assert not any("Zorbax" in t or "Quimby" in t for t in masked)
+    assert all("Vantor" in t for t in masked[9:])  # near copies of one letter tell nothing
+
+
 def test_main_text_of_pages(spark):
     html = (
         "<html><head><title>T</title><script>var a='<p>x</p>'</script></head><body><nav><ul><li><a href='/'>Home</a></li></ul></nav>"
