@@ -90,7 +90,10 @@ def _revealing_terms(texts: DataFrame, found: DataFrame, folder: str) -> DataFra
     seen = whole.select("text_key", "origin", "v.value", F.explode("v.mentions").alias("m"))
     seen = seen.select("text_key", "value", F.xxhash64("origin", "m.beside").alias("place"), F.explode(F.array_distinct("m.words")).alias("term"))
     seen = seen.where(F.length("term") >= 3)
-    total = F.lit(texts.count()).cast("double")
+    # One row for each distinct text, so that copies do not make a term common.
+    words = F.array_join(F.array_distinct(F.split(F.lower("text"), _NOT_WORD)), " ")
+    distinct = texts.select(F.md5("text").alias("text_key"), words.alias("words")).groupBy("text_key").agg(F.first("words").alias("words"))
+    total = F.lit(texts.select(F.md5("text")).distinct().count()).cast("double")
     pairs = seen.groupBy("value", "term", "place").agg(F.count_distinct("text_key").alias("texts"))
     pairs = pairs.groupBy("value", "term").agg(F.count("*").alias("places"), F.sum("texts").alias("together"))
     pairs = pairs.where((F.col("places") >= MIN_PLACES) & (F.col("places") >= MIN_PLACE_SHARE * F.col("together"))).join(with_value, "value")
@@ -101,7 +104,7 @@ def _revealing_terms(texts: DataFrame, found: DataFrame, folder: str) -> DataFra
         together = F.least("together", "with_value")
         return F.log(total * together / (F.col("with_value") * F.col(with_term))) / F.log((total + 1) / F.col("with_value"))
 
-    terms = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), _NOT_WORD))).alias("term"))
+    terms = distinct.select(F.explode(F.split("words", " ")).alias("term"))
     with_term = terms.groupBy("term").agg(F.count("*").alias("with_term"))  # before the join, which a common term would swell
     return pairs.join(with_term, "term").select("value", "term", share("with_term").alias("share")).where(F.col("share") >= GENERALISE_FROM)
 

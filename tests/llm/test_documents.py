@@ -208,6 +208,12 @@ def test_terms_seen_in_few_places_or_a_fixed_signature_are_masked(spark):
     assert all("Vantor" in t for t in masked[9:])  # near copies of one letter tell nothing
 
 
+def test_copies_of_a_text_do_not_make_its_terms_common(spark):
+    # Made-up letters, one of them copied many times.
+    letters = [f"{prose(9, i)} Zorbax w{i} joe@site.org v{i} {prose(9, i + 50)}" for i in range(10)]
+    assert not any("Zorbax" in t for t in masked_texts(spark, [*letters, *letters[:1] * 600]))
+
+
 def test_main_text_of_pages(spark):
     html = (
         "<html><head><title>T</title><script>var a='<p>x</p>'</script></head><body><nav><ul><li><a href='/'>Home</a></li></ul></nav>"
