@@ -25,6 +25,7 @@ PATTERNS = {
 # What any text with a valid match contains.
 HINTS = {"email": r"@", "ip": r"[0-9]\.[0-9]+\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){12}", "phone": r"\+[0-9]"}
 CONTEXT_CHARS = 80
+COMMON_WORDS = 2000
 MIN_PLACES, MIN_PLACE_SHARE = 3, 0.5
 GENERALISE_FROM, REMOVE_FROM = 0.6, 0.9
 _NOT_WORD = r"[^\p{L}\p{N}]+"
@@ -65,13 +66,26 @@ def _revealing_terms(texts: DataFrame, found: DataFrame, folder: str) -> DataFra
 
     ``found`` has a row for each distinct text with spans; each span has its surroundings. A pair counts if it
     is seen in at least three places, and not mostly in copies. Places differ in the words beside the value or
-    in the rest of the text, so that a fixed signature counts once for each letter that it ends.
+    in the rest of the text, so that a fixed signature counts once for each letter that it ends. A term far from
+    the value counts once for each text.
     """
     spark = texts.sparkSession
     near = found.select("text_key", F.explode("near").alias("n")).select("text_key", "n.*")
     with_value = near.groupBy("value").agg(F.count("*").alias("mentions"), F.count_distinct("text_key").alias("with_value"))
     with_value.where(F.col("mentions") >= MIN_PLACES).drop("mentions").write.parquet(f"{folder}/values")
     with_value = spark.read.parquet(f"{folder}/values")
+    # One row for each distinct text, so that copies do not make a term common.
+    words = F.array_join(F.array_distinct(F.split(F.lower("text"), _NOT_WORD)), " ")
+    distinct = texts.select(F.md5("text").alias("text_key"), words.alias("words")).groupBy("text_key").agg(F.first("words").alias("words"))
+    total = F.lit(texts.select(F.md5("text")).distinct().count()).cast("double")
+    terms = distinct.select(F.explode(F.split("words", " ")).alias("term"))
+    terms.where(F.length("term") >= 3).groupBy("term").agg(F.count("*").alias("with_term")).write.parquet(f"{folder}/counts")
+    with_term = spark.read.parquet(f"{folder}/counts")
+    # The most common words, as far as they are in too many texts to reveal even the most frequent value.
+    most = F.greatest(F.coalesce(F.max("with_value"), F.lit(1)), F.lit(1))
+    limit = with_value.select((total * F.pow(most / (total + 1), F.lit(GENERALISE_FROM))).alias("limit")).first()[0]
+    common = with_term.where(F.col("with_term") > limit + 1).orderBy(F.desc("with_term"), "term").limit(COMMON_WORDS).agg(F.collect_list("term").alias("common"))
+
     sides = near.join(with_value, "value").select(
         "text_key", "value", F.split(F.lower("before"), _NOT_WORD).alias("b"), F.split(F.lower("after"), _NOT_WORD).alias("a")
     )  # the outermost word on either side may be cut, and is left out
@@ -83,17 +97,18 @@ def _revealing_terms(texts: DataFrame, found: DataFrame, folder: str) -> DataFra
     mentions = mentions.groupBy("text_key").agg(F.collect_list(F.struct("value", "mentions")).alias("values"))
 
     # Near copies mostly share the lowest and the highest hash of their runs of four words.
-    whole = found.select("text_key", "text").join(mentions, "text_key").withColumn("words", F.split(F.lower("text"), _NOT_WORD))
+    spans = F.array_sort(F.transform("base", lambda s: F.struct(s["start"], s["end"])))
+    starts, ends = F.concat(spans["start"], F.array(F.length("text").cast("bigint"))), F.concat(F.array(F.lit(0).cast("bigint")), spans["end"])
+    outside = F.array_join(F.zip_with(ends, starts, lambda a, b: F.substring("text", a + 1, F.greatest(b - a, F.lit(0)))), " ")
+    whole = found.select("text_key", "text", "base").join(mentions, "text_key").withColumn("words", F.split(F.lower(outside), _NOT_WORD))
     whole = whole.withColumn("runs", F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda v, w: F.xxhash64(v, w)))
     whole = whole.withColumn("runs", F.zip_with("runs", F.slice("runs", F.lit(3), F.size("runs")), lambda v, w: F.xxhash64(v, w)))
-    whole = whole.select("text_key", F.xxhash64(F.array_min("runs"), F.array_max("runs")).alias("origin"), F.explode("values").alias("v"))
-    seen = whole.select("text_key", "origin", "v.value", F.explode("v.mentions").alias("m"))
+    whole = whole.crossJoin(F.broadcast(common)).withColumn("words", F.filter(F.array_except("words", "common"), lambda w: F.length(w) >= 3))
+    whole = whole.select("text_key", "words", F.xxhash64(F.array_min("runs"), F.array_max("runs")).alias("origin"), F.explode("values").alias("v"))
+    far = F.struct(F.array_min("v.mentions")["beside"].alias("beside"), F.array_except("words", F.flatten("v.mentions.words")).alias("words"))
+    seen = whole.select("text_key", "origin", "v.value", F.explode(F.concat("v.mentions", F.array(far))).alias("m"))
     seen = seen.select("text_key", "value", F.xxhash64("origin", "m.beside").alias("place"), F.explode(F.array_distinct("m.words")).alias("term"))
     seen = seen.where(F.length("term") >= 3)
-    # One row for each distinct text, so that copies do not make a term common.
-    words = F.array_join(F.array_distinct(F.split(F.lower("text"), _NOT_WORD)), " ")
-    distinct = texts.select(F.md5("text").alias("text_key"), words.alias("words")).groupBy("text_key").agg(F.first("words").alias("words"))
-    total = F.lit(texts.select(F.md5("text")).distinct().count()).cast("double")
     pairs = seen.groupBy("value", "term", "place").agg(F.count_distinct("text_key").alias("texts"))
     pairs = pairs.groupBy("value", "term").agg(F.count("*").alias("places"), F.sum("texts").alias("together"))
     pairs = pairs.where((F.col("places") >= MIN_PLACES) & (F.col("places") >= MIN_PLACE_SHARE * F.col("together"))).join(with_value, "value")
@@ -104,8 +119,6 @@ def _revealing_terms(texts: DataFrame, found: DataFrame, folder: str) -> DataFra
         together = F.least("together", "with_value")
         return F.log(total * together / (F.col("with_value") * F.col(with_term))) / F.log((total + 1) / F.col("with_value"))
 
-    terms = distinct.select(F.explode(F.split("words", " ")).alias("term"))
-    with_term = terms.groupBy("term").agg(F.count("*").alias("with_term"))  # before the join, which a common term would swell
     return pairs.join(with_term, "term").select("value", "term", share("with_term").alias("share")).where(F.col("share") >= GENERALISE_FROM)
 
 

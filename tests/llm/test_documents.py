@@ -214,6 +214,13 @@ def test_copies_of_a_text_do_not_make_its_terms_common(spark):
     assert not any("Zorbax" in t for t in masked_texts(spark, [*letters, *letters[:1] * 600]))
 
 
+def test_terms_far_from_a_value_are_masked(spark):
+    # Made-up letters with a name at the top and an address at the foot.
+    letters = [f"Zorbax writes {prose(60, i)} site {i} joe@site.org" if i else f"Zorbax {prose(60)} joe@site.org" for i in range(6)]
+    masked = masked_texts(spark, letters)
+    assert not any("Zorbax" in t for t in masked) and all(prose(60, i) in t for i, t in enumerate(masked))
+
+
 def test_main_text_of_pages(spark):
     html = (
         "<html><head><title>T</title><script>var a='<p>x</p>'</script></head><body><nav><ul><li><a href='/'>Home</a></li></ul></nav>"
