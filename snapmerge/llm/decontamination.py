@@ -94,14 +94,21 @@ def _passes(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
 
 
 def _overlap(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
-    """Start, length and equal words of the best run when ``item`` lies ``shift`` words into ``words``."""
+    """Start, length and equal words of the longest run with enough equal words when ``item`` lies ``shift`` words into ``words``.
+
+    At least ``MIN_SHARE`` of its words are equal, its first and last among them.
+    """
     first, last = max(0, shift), min(len(words), shift + len(item))
     same = words[first:last] == item[first - shift : last - shift]
-    gain = np.append(0.0, np.cumsum(np.where(same, 1 - MIN_SHARE, -MIN_SHARE) + 1e-9))
-    low = np.minimum.accumulate(gain)
-    end = int(np.argmax(gain - low))
-    start = int(np.argmax(gain[: end + 1] == low[end]))
-    return first + start, end - start, int(same[start:end].sum())
+    gain = np.append(0.0, np.cumsum(np.where(same, 1 - MIN_SHARE, -MIN_SHARE))).round(6)
+    # A run is good if the gain at its end is no lower than at its start; ``ahead`` is the highest from each place on.
+    ahead = np.maximum.accumulate(gain[::-1])[::-1]
+    ends = np.searchsorted(-ahead, -gain, side="right") - 1
+    start = int(np.argmax(ends - np.arange(len(ends))))
+    equal = start + np.flatnonzero(same[start : ends[start]])
+    if not len(equal):
+        return first, 0, 0
+    return first + int(equal[0]), int(equal[-1] - equal[0]) + 1, len(equal)
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

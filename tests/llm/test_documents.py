@@ -134,6 +134,22 @@ def test_passages_with_replaced_words_are_found(spark):
     assert decontamination.benchmark_overlaps(docs.limit(0), bench).count() == 0
 
 
+def test_overlaps_are_the_longest_good_runs():
+    item = np.arange(24)
+    replaced = np.where((item >= 11) & (item < 14), 99, item)
+    assert decontamination._overlap(np.append([50, 51], replaced), item, 2) == (2, 24, 21)
+    rng = np.random.default_rng(8)
+    for _ in range(300):
+        item = np.arange(rng.integers(10, 40))
+        words = np.where(rng.random(len(item)) < 0.3, -1, item)
+        same = words == item
+        runs = [(j - i, same[i:j].sum()) for i in range(len(item)) for j in range(i + 1, len(item) + 1) if same[i] and same[j - 1] and 5 * same[i:j].sum() >= 4 * (j - i)]
+        start, n, equal = decontamination._overlap(words, item, 0)
+        needed = min(12, 0.8 * len(item))
+        assert (equal >= needed) == any(e >= needed for _, e in runs)
+        assert equal == same[start : start + n].sum() and 5 * equal >= 4 * n
+
+
 def test_line_rules(spark):
     text = ". ".join(prose(15, s).capitalize() for s in range(6)) + "."
     junk = "\n".join(" | ".join(prose(12, s).split()) for s in range(8))
