@@ -59,14 +59,19 @@ def assign_shards(records: DataFrame, shards: int, size_column: str, group_colum
 
         return rows.withColumn("_range", found("_key"))
 
+    def measured(cuts: np.ndarray) -> pd.DataFrame:
+        return in_range(cuts).groupBy("_range").agg(F.sum("_size").alias("size"), F.max("_size").alias("largest"), F.count("*").alias("n")).toPandas()
+
+    sizes = measured(cuts)
     for salt in range(1, 9):
-        sizes = in_range(cuts).groupBy("_range").agg(F.sum("_size").alias("size"), F.count("*").alias("n")).toPandas()
-        full = sizes[(sizes["size"] > 3 * total / ranges) & (sizes["n"] > 1000)]
+        # No cut divides a record, so the largest one does not count.
+        full = sizes[(sizes["size"] - sizes["largest"] > 3 * total / ranges) & (sizes["n"] > 1000)]
         if full.empty:
             break
         inside = in_range(cuts).where(F.col("_range").isin([int(x) for x in full["_range"]]))
         finer = _splitters(inside, int(full["size"].sum()), 3 * int(np.ceil(full["size"].sum() * ranges / total)), salt)
         cuts = np.unique(np.concatenate([cuts, finer]))
+        sizes = measured(cuts)
 
     sizes = sizes.sort_values("_range")
     offsets = pd.DataFrame({"_range": sizes["_range"], "_bytes": sizes["size"].cumsum() - sizes["size"], "_rows": sizes["n"].cumsum() - sizes["n"]})

@@ -180,6 +180,14 @@ def test_shards_are_even_and_gapless(spark):
     assert sharding.assign_shards(spark.createDataFrame([], "size bigint, copies string"), 8, "size", "copies").count() == 0
 
 
+def test_shards_are_whole_when_ranges_stay_overfull(spark, monkeypatch):
+    # One more cut each time leaves the lower half of the keys in one range.
+    monkeypatch.setattr(sharding, "_splitters", lambda rows, total, ranges, salt: np.array([salt << 59], np.int64))
+    placed = sharding.assign_shards(spark.range(20_000).selectExpr("id", "10 as size", "id as copies"), 8, "size", "copies").toPandas()
+    assert sorted(placed["id"]) == list(range(20_000))
+    assert all(sorted(s) == list(range(2500)) for _, s in placed.groupby("shard")["slot"])
+
+
 # Made-up contact data.
 @pytest.mark.parametrize(
     "text",
