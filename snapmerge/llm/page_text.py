@@ -26,6 +26,8 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = set("script style head title noscript template textarea select button svg iframe object".split())
 RAW = {"script", "style", "title", "textarea"}
+#: All that a head can hold; anything else ends it, with or without its closing tag.
+IN_HEAD = set("html head base basefont bgsound link meta title noscript noframes script style template".split())
 #: Elements that a new one of the same group ends.
 ENDS_WITH_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HOLDS = {"ul", "ol", "dl", "table", "body", "html"}
@@ -52,6 +54,8 @@ class Page:
         open_tags, node, pieces, hidden, links, at = [("html", 0)], 0, [], 0, 0, 0
 
         def text(upto: int) -> None:
+            if open_tags[-1][0] == "head" and html[at:upto].strip():
+                close(len(open_tags) - 1)
             if upto > at and not hidden:
                 piece = html[at:upto]
                 pieces.append(piece)
@@ -87,6 +91,10 @@ class Page:
                 if depth:
                     close(depth)
                 continue
+            if tag == "body" or open_tags[-1][0] == "head" and tag not in IN_HEAD:
+                head = next((k for k, (name, _) in enumerate(open_tags) if name == "head"), 0)
+                if head:
+                    close(head)
             if tag == "br":
                 pieces.append(" ")
             if tag not in INLINE:

@@ -257,6 +257,15 @@ def test_main_text_of_pages(spark):
     assert texts[2] == texts[3] == ""
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<body class=x><div>", "<noscript><img src=x></noscript><body>"])
+def test_a_head_may_lack_its_closing_tag(start):
+    article = "<article><h1>Title</h1><p>First paragraph with some more words in it.<p>Second paragraph with some more words in it.</article>"
+    page = f"<html><head><meta charset=utf-8><title>T</title><style>p {{}}</style>\n{start}{article}"
+    expected = "Title\nFirst paragraph with some more words in it.\nSecond paragraph with some more words in it."
+    assert page_text.main_text(page, page_text.trained_model()) == expected
+    assert page_text.Page("<head><title>T</title>Bare text").blocks == [(0, "Bare text")]
+
+
 def test_element_chances_equal_brute_force():
     page, model = page_text.Page("<div><p>one</p><ul><li>two</li><li class=ad>three</li></ul></div>"), page_text.trained_model()
     n = len(page.parent)
