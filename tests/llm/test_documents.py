@@ -309,3 +309,9 @@ def test_labelled_sample_is_bounded(spark):
     docs = spark.createDataFrame([(i, str(i)) for i in range(50)], "doc_id bigint, text string")
     labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as label")
     assert labelled.labelled_sample(docs, labels, 20).count() == 20
+
+
+def test_labelled_sample_is_bounded_when_an_id_repeats(spark):
+    docs = spark.range(3000).selectExpr("id % 3 as doc_id", "cast(id as string) as text")
+    labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id bigint, label int")
+    assert sorted(r["label"] for r in labelled.labelled_sample(docs, labels, 20).collect()) == [0, 1]
