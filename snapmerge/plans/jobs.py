@@ -3,8 +3,8 @@
 Each job works table by table. All tables are resolved before the first write, so a missing table
 fails the job before anything is written; each table is then written with one Spark action, a few
 tables at a time. There is no transaction across tables: a job that stops part-way is repaired by
-running it again, because a merge always starts from the current snapshot and a commit always copies
-the whole staging table. Replays keep a progress log (``ProgressLog``) so that a restart resumes
+running it again, also after its driver was killed in the middle of a write, because a merge always starts
+from the current snapshot and a commit always copies the whole staging table. Replays keep a progress log (``ProgressLog``) so that a restart resumes
 where it stopped without merging any date twice.
 """
 

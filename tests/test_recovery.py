@@ -67,3 +67,39 @@ def test_one_carriage_return_is_dropped(spark):
 def test_clusters_need_a_shared_scratch_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         _temporary_folder("spark://host:7077")
+
+
+def leave_files_of_a_killed_write(spark, resource, zone):
+    """What a driver leaves that was killed while it wrote a table: some of its files, and no table."""
+    name = resource.qualified(zone)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    folder = f"{spark.catalog.getDatabase(resource.db.zone(zone)).locationUri}/{resource.table}"
+    spark.createDataFrame([(99, "half written")], "ID long, v string").write.mode("append").parquet(folder)
+
+
+@pytest.mark.parametrize("zone", ["staging", "current"])
+def test_every_job_runs_again_after_a_killed_write(spark, tmp_dir, firm, zone):
+    merged = [(None, "n2"), (1, "a0"), (3, "c2")]
+    db = {"prefix": firm.db.prefix}
+    jobs.merge_databases(spark, ["rc"], "2024-03-02", **db)
+    if zone == "staging":
+        leave_files_of_a_killed_write(spark, firm, zone)
+        jobs.merge_databases(spark, ["rc"], "2024-03-02", **db)
+        assert rows(spark.table(firm.staging)) == merged
+    else:
+        leave_files_of_a_killed_write(spark, firm, zone)
+    for _ in range(2):  # a second commit replaces a table that has a folder of its own
+        jobs.commit_staged(spark, ["rc"], **db)
+        assert rows(spark.table(firm.current)) == merged
+    leave_files_of_a_killed_write(spark, firm, "staging")
+    assert jobs.run_cycle(spark, "rc", "firma", "2024-03-01", **db)
+    leave_files_of_a_killed_write(spark, firm, "staging")
+    jobs.replay_dates(spark, "rc", "firma", ["2024-03-01"], progress_path=f"{tmp_dir}/log", **db)
+    assert rows(spark.table(firm.current)) == [(None, "n2"), (1, "a0"), (2, "b1"), (3, "c2")]
+
+
+def test_a_cycle_finishes_a_publish_whose_driver_was_killed(spark, firm):
+    assert jobs.run_cycle(spark, "rc", "firma", "2024-03-02", prefix=firm.db.prefix)
+    leave_files_of_a_killed_write(spark, firm, "current")
+    assert jobs.run_cycle(spark, "rc", "firma", "2024-03-02", prefix=firm.db.prefix)
+    assert rows(spark.table(firm.current)) == [(None, "n2"), (1, "a0"), (3, "c2")]
