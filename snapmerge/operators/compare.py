@@ -25,6 +25,36 @@ def multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
     return tagged.groupBy(*cols).agg(F.sum("__w").alias("copies_diff")).where(F.col("copies_diff") != 0)
 
 
+def row_differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Distinct rows that two tables with the same columns hold in different numbers, with ``rows_before`` and ``rows_after``."""
+    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
+    sides = before.select("*", one.alias("rows_before"), none.alias("rows_after")).union(after.select("*", none, one))
+    columns = [F.col(f"`{c}`") for c in before.columns]
+    counts = sides.groupBy(*columns).agg(F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after"))
+    return counts.where("rows_before <> rows_after")
+
+
+def table_differences(before: DataFrame, after: DataFrame, key: str = "ID", buckets: int = 10_000) -> DataFrame:
+    """``row_differences`` of two large tables that are mostly equal.
+
+    Both are first reduced to one checksum per bucket of keys, which does not depend on the order of rows and counts
+    repeated ones. Only rows of buckets whose checksums differ are then shuffled and compared. A difference is
+    missed only if two independent 64-bit hash sums and the row count agree by chance.
+    """
+    if not same_columns(before, after):
+        raise ValueError("tables to compare must have the same columns")
+    bucket = F.pmod(F.xxhash64(F.col(f"`{key}`")), F.lit(buckets))
+    columns = [F.col(f"`{c}`") for c in before.columns]
+    parts = []
+    for df, sign in ((before, 1), (after, -1)):
+        hashes = [F.xxhash64(*columns), F.xxhash64(F.lit("second"), *columns)]
+        parts.append(df.select(bucket.alias("__bucket"), F.lit(sign).alias("n"), *(h.cast("decimal(20,0)") * sign for h in hashes)).toDF("__bucket", "n", "a", "b"))
+    sums = parts[0].union(parts[1]).groupBy("__bucket").agg(*(F.sum(c).alias(c) for c in ("n", "a", "b")))
+    differing = F.broadcast(sums.where("n <> 0 or a <> 0 or b <> 0").select("__bucket"))  # at most ``buckets`` rows
+    kept = [df.withColumn("__bucket", bucket).join(differing, "__bucket", "left_semi").drop("__bucket") for df in (before, after)]
+    return row_differences(*kept)
+
+
 def equals_as_multiset(a: DataFrame, b: DataFrame) -> DataFrame:
     """One-row DataFrame: ``rows_a`` (row count of ``a``) and ``equal`` (same columns and the same
     rows as a multiset), computed together in one aggregation job."""

@@ -91,6 +91,22 @@ def upsert(
     return retain_unmatched(cur, d, keys).unionByName(d)
 
 
+def keep_latest(rows: DataFrame, keys: str | Sequence[str] = DEFAULT_KEYS, date_col: str = DEFAULT_DATE_COL) -> DataFrame:
+    """Each key's rows of its latest ``date_col`` value, as often as they occur, and all rows with a NULL in their key.
+
+    Rows without a date are the oldest. Applying this to the rows so far and each new lot gives the same result
+    for any order and division of the lots. A key with very many rows is reduced to its latest date per task
+    before the join, which adaptive execution can then split.
+    """
+    names = [resolve_column(rows, k) for k in _keys(keys)]
+    aliases = [f"__latest_key_{i}" for i in range(len(names))]
+    date = F.coalesce(F.col(f"`{resolve_column(rows, date_col)}`"), F.lit(""))
+    latest = rows.select(*(F.col(f"`{n}`").alias(a) for n, a in zip(names, aliases)), date.alias("__latest"), F.spark_partition_id().alias("__task"))
+    latest = latest.groupBy(*aliases, "__task").agg(F.max("__latest").alias("__latest")).drop("__task").where("__latest > ''")
+    newer = reduce(lambda a, b: a & b, [F.col(f"`{n}`") == F.col(a) for n, a in zip(names, aliases)]) & (date < F.col("__latest"))
+    return rows.join(latest, newer, "left_anti")
+
+
 def union_by_name(left: DataFrame, right: DataFrame) -> DataFrame:
     """UNION ALL matching columns by name, in ``left``'s column order and types.
 

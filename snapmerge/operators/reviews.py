@@ -1,15 +1,17 @@
-"""Reviews of a register before and after merges: schema drift, value changes, history and orphans."""
+"""Reviews of a register before and after merges: schema drift, value changes, feeds, history and orphans."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmerge.functions.dates import is_iso_date
 from snapmerge.functions.schema import align, merged_columns
-from snapmerge.operators.merge import DEFAULT_DATE_COL
+from snapmerge.operators.compare import row_differences
+from snapmerge.operators.merge import DEFAULT_DATE_COL, keep_latest
 
 
 def schema_drift(current: DataFrame, landing: DataFrame, date_col: str = DEFAULT_DATE_COL) -> DataFrame:
@@ -28,27 +30,118 @@ def schema_drift(current: DataFrame, landing: DataFrame, date_col: str = DEFAULT
     return landing.where(is_iso_date(F.col(date_col))).select(date_col).distinct().select(date_col, F.inline(found))
 
 
+def _uneven_values(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """For two frames with the same columns: the keys and which side has them, and the column values of those keys
+    whose rows are not the same on both sides.
+
+    Keys with equal rows are dropped before any value is shuffled. Values are never gathered: each is marked with
+    the sides that have it, so a key with very many rows is reduced before it meets in one task.
+    """
+    columns = [c for c in old.columns if c not in keys]
+    marks = {"old": F.max("old").alias("old"), "new": F.max("new").alias("new")}
+    sides = old.select("*", F.lit(1).alias("old"), F.lit(0).alias("new")).union(new.select("*", F.lit(0).alias("old"), F.lit(1).alias("new")))
+    rows = sides.groupBy(*old.columns).agg(*marks.values())
+    uneven = rows.where("old <> new").select(*keys).distinct()
+    values = F.array(*(F.struct(F.lit(i).alias("place"), F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value")) for i, c in enumerate(columns)))
+    values = rows.join(uneven, list(keys), "left_semi").select(*keys, F.inline(values), "old", "new")
+    return rows.groupBy(*keys).agg(*marks.values()), values.groupBy(*keys, "place", "column_name", "value").agg(*marks.values())
+
+
 def column_changes(before: DataFrame, after: DataFrame, key: str = "ID") -> DataFrame:
     """Per column: keys found on both sides, and how many of them gain, lose or change their values.
 
-    A key's values are compared as sets. They are never gathered: each value is first marked with the
-    sides that have it, so a key with very many rows is reduced before it meets in one task.
+    A key's values are compared as sets.
     """
     sides = []
-    for df, old, new in zip(align(before, after), (1, 0), (0, 1)):
+    for df in align(before, after):
         columns = [c for c in df.columns if c.lower() != key.lower()]
-        values = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in columns))
-        sides.append(df.where(F.col(key).isNotNull()).select(F.col(key).alias("key"), F.inline(values)).withColumns({"old": F.lit(old), "new": F.lit(new)}))
-    values = sides[0].union(sides[1]).groupBy("key", "column_name", "value").agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        sides.append(df.where(F.col(key).isNotNull()).select(F.col(key).alias("__key"), *(F.col(f"`{c}`").cast("string").alias(c) for c in columns)))
+    keys, values = _uneven_values(*sides, ["__key"])
     some = F.col("value").isNotNull().cast("int")
-    keys = values.groupBy("key", "column_name").agg(
+    changes = values.groupBy("__key", "column_name").agg(
         (F.max("old") + F.max("new") == 2).alias("both"),
         F.max(some * F.col("old")).alias("old"),
         F.max(some * F.col("new")).alias("new"),
         F.max(some * (F.col("old") != F.col("new")).cast("int")).alias("differs"),
     )
-    counts = {"compared_keys": "true", "filled_keys": "old = 0 and new = 1", "emptied_keys": "old = 1 and new = 0", "changed_keys": "old = 1 and new = 1 and differs = 1"}
-    return keys.where("both").groupBy("column_name").agg(*(F.count_if(F.expr(rule)).alias(name) for name, rule in counts.items()))
+    rules = {"filled_keys": "old = 0 and new = 1", "emptied_keys": "old = 1 and new = 0", "changed_keys": "old = 1 and new = 1 and differs = 1"}
+    counts = changes.where("both").groupBy("column_name").agg(*(F.count_if(F.expr(rule)).alias(name) for name, rule in rules.items()))
+    compared = keys.where("old + new = 2").agg(F.count(F.lit(1)).alias("compared_keys")).where("compared_keys > 0")
+    names = F.array(*map(F.lit, sides[0].columns[1:]))
+    zeros = (F.coalesce(name, F.lit(0)).alias(name) for name in rules)
+    return compared.select(F.explode(names).alias("column_name"), "compared_keys").join(counts, "column_name", "left").select("column_name", "compared_keys", *zeros)
+
+
+def feed_differences(old: DataFrame, new: DataFrame, key: str = "ID", date_col: str = DEFAULT_DATE_COL) -> DataFrame:
+    """Keys on which two feeds of the same records disagree, per ISO load date that both have.
+
+    ``outcome`` is ``old_only``, ``new_only`` or ``differs``; for the last, ``differing_columns`` lists the columns
+    whose sets of values differ, by the names and order of ``old``. Columns that only one feed has are not compared.
+    Values are compared as text, so a number equals its plain decimal form. Rows with a NULL key are left out.
+    """
+    names = {c.lower(): c for c in new.columns}
+    shared = [c for c in old.columns if c.lower() in names and c.lower() not in (key.lower(), date_col.lower())]
+    keys, sides = [date_col, key], []
+    dates = [df.where(is_iso_date(F.col(date_col))).select(date_col).distinct() for df in (old, new)]
+    both = dates[0].join(dates[1], date_col, "left_semi")
+    for df in (old, new):
+        texts = (F.col(f"`{c if df is old else names[c.lower()]}`").cast("string").alias(c) for c in shared)
+        sides.append(df.where(F.col(key).isNotNull()).join(both, date_col, "left_semi").select(*keys, *texts))
+    _, values = _uneven_values(*sides, keys)
+    place = F.when(F.col("old") != F.col("new"), F.struct("place", "column_name"))
+    found = values.groupBy(*keys).agg(F.max("old").alias("old"), F.max("new").alias("new"), F.array_sort(F.collect_set(place)).alias("differ"))
+    outcome = F.when(F.col("new") == 0, "old_only").when(F.col("old") == 0, "new_only").otherwise("differs")
+    columns = F.when(F.col("old") == F.col("new"), F.array_join(F.col("differ")["column_name"], ","))
+    return found.where("size(differ) > 0").select(*keys, outcome.alias("outcome"), columns.alias("differing_columns"))
+
+
+def snapshot_after(current: DataFrame, landing: DataFrame, turn: Column, key: str = "ID") -> DataFrame:
+    """``current`` after merging the change sets of ``landing`` one after the other, by rising ``turn`` text.
+
+    Rows with a NULL turn are not merged. The last change set with a key decides its rows, so no snapshot in between
+    is built.
+    """
+    rows = landing.select(*current.columns, turn.alias("__turn")).where("__turn is not null")
+    return keep_latest(rows.union(current.select("*", F.lit("").alias("__turn"))), key, "__turn").drop("__turn")
+
+
+def backfill_differences(current: DataFrame, landing: DataFrame, first_date: str, key: str = "ID", date_col: str = DEFAULT_DATE_COL) -> DataFrame:
+    """Rows that a backfill of all load dates before ``first_date`` would remove from a snapshot or add to it.
+
+    The snapshot is ``current`` with every date from ``first_date`` on merged into it; the backfill merges the earlier
+    dates after them, so older rows replace newer ones. Returns each row held in different numbers, with
+    ``rows_before`` and ``rows_after``. Nothing is written, and only keys that the backfill brings are compared.
+    """
+    dated = landing.where(is_iso_date(F.col(date_col)))
+    late, date = F.col(date_col) < first_date, F.col(date_col)
+    brought = dated.where(late).select(F.col(key).alias("__brought")).where("__brought is not null").distinct()
+
+    def affected(df: DataFrame) -> DataFrame:
+        return df.where(F.col(key).isNotNull()).join(brought, F.col(key) == F.col("__brought"), "left_semi").union(df.where(F.col(key).isNull()))
+
+    current, dated = affected(current), affected(dated)
+    before = snapshot_after(current, dated, F.when(~late, date), key)
+    after = snapshot_after(current, dated, F.concat(F.when(late, "late ").otherwise("in time "), date), key)
+    return row_differences(before, after)
+
+
+def rows_as_of(current: DataFrame, landing: DataFrame, asked: DataFrame, key: str = "ID", date_col: str = DEFAULT_DATE_COL) -> DataFrame:
+    """For each ``(key, day)`` in ``asked``: the key's distinct rows in the snapshot published on that day.
+
+    ``day`` is a ``yyyy-MM-dd`` text. The snapshot is ``current`` with the ISO load dates of ``landing`` up to that day
+    merged in order. A key's rows come from the last date that brought it, which is looked up first; the rows are
+    then joined by key and date, so no range of dates is compared with rows. Keys not published give no row.
+    """
+    columns = current.columns
+    rows = landing.where(is_iso_date(F.col(date_col))).select(*columns, F.col(date_col).alias("__date"))
+    rows = rows.union(current.select(*columns, F.lit("").alias("__date"))).where(F.col(key).isNotNull())
+    brought = rows.select(F.col(key).alias("__key"), "__date", F.lit(None).cast("string").alias("day")).distinct()
+    events = brought.union(asked.select(key, "day", "day").where(F.col(key).isNotNull()).distinct())
+    until = Window.partitionBy("__key").orderBy("__date", F.col("day").asc_nulls_first())  # one row per key and date: never many
+    last = F.last(F.when(F.col("day").isNull(), F.col("__date")), ignorenulls=True).over(until)
+    wanted = events.select("__key", "day", last.alias("__last")).where("day is not null and __last is not null")
+    found = rows.join(wanted, (F.col(key) == F.col("__key")) & (F.col("__date") == F.col("__last")))
+    return found.select("day", *columns).distinct()
 
 
 def image_history(current: DataFrame, landing: DataFrame, key: str = "ID", date_col: str = DEFAULT_DATE_COL) -> DataFrame:

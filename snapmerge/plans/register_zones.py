@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from snapmerge.operators.compare import equals_as_multiset
 from snapmerge.operators.reports import key_profile
+from snapmerge.plans.bucketed import BucketedSnapshot, publish_dates
 from snapmerge.plans.catalog import (
     LogicalDatabase,
     Resource,
@@ -158,6 +159,20 @@ def backfill_late_dates(spark: SparkSession, folder: str) -> DataFrame:
     return reg.table("rc", "firma", "current")
 
 
+def publish_changed_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge and publish every load date, rewriting only the buckets of the firm snapshot that it changes.
+
+    Returns the log: one row per date and bucket written.
+    """
+    db, location = LogicalDatabase("rc", f"r{unique_tag()}_"), scratch_folder(spark, "changed-buckets")
+    create_zones(spark, db, location)
+    firma = Resource(db, "firma")
+    ingest_table(spark, read_table(spark, folder, "firm_landing"), firma.landing, "TECHNICAL_DATE")
+    BucketedSnapshot(spark, firma, f"{location}/log").create(read_table(spark, folder, "firm_current"))
+    dates = landed_dates(spark, firma, "TECHNICAL_DATE")
+    return publish_dates(spark, "rc", "firma", dates, f"{location}/log", prefix=db.prefix).written("TECHNICAL_DATE")
+
+
 def repeat_load_date(spark: SparkSession, folder: str, date: str = "2024-03-12") -> DataFrame:
     """Run the same date's cycle twice: keyed rows end as after one run, NULL-key rows twice."""
     reg = Register(spark, folder, FIRM_ONLY, label="repeat-date")
