@@ -1,4 +1,4 @@
-"""The operators applied to the tables ``documents``, ``pages``, ``benchmark`` and ``labels`` of a folder."""
+"""The operators applied to the tables ``documents``, ``pages``, ``benchmark``, ``labels`` and ``embeddings`` of a folder."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapmerge.llm.centroids import cluster_vectors
 from snapmerge.llm.decontamination import benchmark_overlaps
 from snapmerge.llm.line_rules import with_quality_rules
 from snapmerge.llm.packing import pack_documents
@@ -16,7 +17,9 @@ from snapmerge.llm.sanitising import KINDS, personal_data, span_list
 from snapmerge.llm.sharding import assign_shards
 from snapmerge.llm.simhash import simhash_groups
 from snapmerge.llm.token_counts import with_token_counts
+from snapmerge.llm.token_files import read_token_files, write_token_files
 from snapmerge.llm.toxicity import with_toxicity
+from snapmerge.workspace import scratch_folder
 
 SEQUENCE_TOKENS = 1024
 
@@ -26,6 +29,11 @@ def byte_bpe_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def word_bpe_path() -> str:
+    """The vocabulary of lower-case words in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
@@ -97,3 +105,16 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = _table(spark, sf_dir, "labels").where(~_held_out()).select("doc_id", F.col("toxic").alias("label"))
     scored = with_toxicity(_table(spark, sf_dir, "documents").select("doc_id", "text"), labels).select("doc_id", "toxicity.*")
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), F.col("sentences").alias("toxic_sentences"))
+
+
+def documents_in_token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document's token ids lie in the training files, read back from them."""
+    folder = scratch_folder(spark, "token files")
+    write_token_files(_table(spark, sf_dir, "documents"), folder, word_bpe_path(), end_id=2, length=SEQUENCE_TOKENS)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of each embedding, and how close the clusters are."""
+    found = cluster_vectors(_table(spark, sf_dir, "embeddings"), clusters=8, rounds=10, dimensions=64, scale=1024, seed=3)
+    return found.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")

@@ -1,7 +1,7 @@
 """Token ids of whole texts, exactly as a tokenizer file gives them.
 
-Byte-level BPE never merges across the space in front of a word, so a text splits there into units
-whose ids simply follow one another. Most units repeat, so a worker encodes each distinct one once and
+Byte-level BPE never merges across the space in front of a word, and vocabularies of whole words drop
+white space, so a text splits there into units whose ids simply follow one another. Most units repeat, so a worker encodes each distinct one once and
 keeps its ids in a bounded cache. Other kinds of tokenizer files encode each text whole.
 """
 
@@ -22,6 +22,23 @@ _BEFORE_WORD = re.compile(r" (?=\S)")
 # How byte-level vocabularies write bytes: printable ones as themselves, the others from U+0100 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 
+# The pieces of vocabularies that drop white space: none holds any, so a space always parts two pieces.
+_SPACELESS_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def _drops_spaces(spec: dict) -> bool:
+    """Whether only ``_SPACELESS_PIECES`` of a text are encoded, after changes that never reach across a space."""
+    normal, split = spec.get("normalizer") or {}, spec.get("pre_tokenizer") or {}
+    changes = [(n["type"], n.get("content")) for n in normal.get("normalizers", [])]
+    steps = split.get("pretokenizers", [])
+    return (
+        set(changes) <= {("NFC", None), ("Replace", " "), ("Lowercase", None)}
+        and bool(steps)
+        and steps[0].get("pattern") == {"Regex": _SPACELESS_PIECES}
+        and (steps[0]["behavior"], steps[0]["invert"]) == ("Removed", True)
+        and [(s["type"], s.get("add_prefix_space")) for s in steps[1:]] == [("ByteLevel", False)]
+    )
+
 
 def _byte_of_char() -> dict[str, int]:
     hidden = [b for b in range(256) if b not in _PRINTABLE]
@@ -51,10 +68,12 @@ class TextTokenizer:
 
     def __init__(self, path: str):
         self.units = None
+        self.spaceless = False
         if path.endswith(".model"):
             import sentencepiece
 
-            self.encode = sentencepiece.SentencePieceProcessor(model_file=path).encode
+            pieces = sentencepiece.SentencePieceProcessor(model_file=path)
+            self.encode, self.size = pieces.encode, pieces.get_piece_size()
             return
         from tokenizers import Tokenizer
 
@@ -63,10 +82,14 @@ class TextTokenizer:
         whole = Tokenizer.from_file(path)
         whole.no_truncation()
         whole.no_padding()
+        self.size = whole.get_vocab_size()
         self.encode = lambda text: whole.encode(text, add_special_tokens=False).ids
         split = spec.get("pre_tokenizer") or {}
         added = spec.get("added_tokens") or []
-        if (
+        self.counts: dict[str, int] = {}
+        if _drops_spaces(spec) and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"]) for t in added):
+            self.units, self.spaceless = _UnitIds(self.encode), True
+        elif (
             split.get("type") == "ByteLevel"
             and split.get("use_regex", True)
             and not split.get("add_prefix_space")
@@ -74,7 +97,6 @@ class TextTokenizer:
             and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"]) for t in added)
         ):
             self.units = _UnitIds(_short_text_encoder(spec, self.encode))
-            self.counts: dict[str, int] = {}
 
     def ids(self, text: str) -> np.ndarray:
         if self.units is None or not text:
@@ -104,6 +126,8 @@ class TextTokenizer:
     def _split(self, text: str) -> tuple[str, list[str]]:
         if len(self.units) > CACHED_UNITS:
             self.units.clear()
+        if self.spaceless:
+            return "", text.split(" ")
         words = _BEFORE_WORD.split(text) if _SPACE_THEN_SPACE.search(text) or text[-1] == " " else text.split(" ")
         if text[0] == " " and words[0] == "" and len(words) > 1:
             return "", words[1:]
