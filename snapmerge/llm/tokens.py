@@ -11,6 +11,7 @@ import json
 import re
 from collections import Counter
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 
@@ -53,7 +54,8 @@ class _UnitIds(dict):
         self.encode = encode
 
     def __missing__(self, unit: str) -> bytes:
-        ids = np.asarray(self.encode(" " + unit), "<u4").tobytes()
+        ids = self.encode(" " + unit)
+        ids = pack(f"<{len(ids)}I", *ids)
         if len(unit) <= LONG_UNIT:
             self[unit] = ids
         return ids
@@ -88,7 +90,7 @@ class TextTokenizer:
         added = spec.get("added_tokens") or []
         self.counts: dict[str, int] = {}
         if _drops_spaces(spec) and not any(t["lstrip"] or t["rstrip"] or t["single_word"] or re.search(r"\s", t["content"]) for t in added):
-            self.units, self.spaceless = _UnitIds(self.encode), True
+            self.units, self.spaceless = _UnitIds(_plain_word_encoder(whole.model, self.encode)), True
         elif (
             split.get("type") == "ByteLevel"
             and split.get("use_regex", True)
@@ -134,6 +136,25 @@ class TextTokenizer:
         return words[0], words[1:]
 
 
+def _plain_word_encoder(model, exact):
+    """An encoder for vocabularies that drop white space, which spares words of plain Latin letters the library's text handling.
+
+    Those have one composed form and one lower-case letter each; all other strings are encoded by ``exact``.
+    """
+    char_of = {b: c for c, b in _byte_of_char().items()}
+    as_bytes = {k: "".join(char_of[b] for b in chr(k).encode()) for k in range(0xDF, 0x100)}
+    plain = re.compile(r" ([!-;=-~À-ÖØ-öø-ÿ]+)").fullmatch  # without the "<" of special tokens
+    pieces = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+").findall
+
+    def encode(text: str) -> list[int]:
+        word = plain(text)
+        if not word or len(text) > LONG_UNIT:
+            return exact(text)
+        return [token.id for piece in pieces(word[1].lower()) for token in model.tokenize(piece.translate(as_bytes))]
+
+    return encode
+
+
 def _short_text_encoder(spec: dict, exact):
     """The quickest encoder that gives the file's own ids, for short strings.
 

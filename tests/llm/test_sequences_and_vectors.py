@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from snapmerge.llm import centroids, queries, token_files, turn_repair
 from snapmerge.llm.tokens import TextTokenizer
 
-ODD_TEXTS = [None, "", " ", "It's  <|endoftext|> OK\tnow", "½ ²x _a_ 😀 É é ́x", "ΟΔΟΣ Σ İ ﬁ", "a\xa0b\x1cc　d", "word " * 700, "x" * 900]
+ODD_TEXTS = [None, "", " ", "It's  <|endoftext|> OK\tnow", "½ ²x _a_ 😀 É é ́x", "ΟΔΟΣ Σ İ ﬁ", "a\xa0b\x1cc　d", "Straße, l'été! ÀÇÿ×÷ they'll've 'SO' x2y3 ...don't", "word " * 700, "x" * 900]
 
 
 @pytest.fixture(scope="module")
