@@ -8,6 +8,7 @@ every element's exact chance of being content. The weights are trained on ``labe
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -19,7 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?/][^>]*>", re.S)
+# A tag without its end reaches to the end of the page, as in browsers, so no place is searched twice.
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _MAIN_MARK = re.compile(r'data-main="([01])"')
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr br input link meta".split())
@@ -31,12 +33,15 @@ IN_HEAD = set("html head base basefont bgsound link meta title noscript noframes
 #: Elements that a new one of the same group ends.
 ENDS_WITH_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HOLDS = {"ul", "ol", "dl", "table", "body", "html"}
+_CAN_END = HOLDS | {"p", *ENDS_WITH_NEXT}
+#: Words of class names, ids and roles; "football" and "platform" hold none of them.
 NAMED_ASIDE = re.compile(
-    r"nav|menu|breadcrumb|header|banner|top-?bar|logo|foot|contentinfo|side-?bar|complementary|widget|notice|cookie|consent|alert|popup|modal|"
-    r"\bads?\b|advert|promo|sponsor|related|recommend|share|social|newsletter|subscri|comment|discuss|repl(?:y|ies)|form|search|login|pager|pagination",
-    re.I,
+    r"(?<![a-z])(?:(?:site|page|main|top|sub|global)?(?:nav|navbar|navigation|menu|header|footer|foot|banner)|breadcrumbs?|masthead|top-?bar|logo|contentinfo|side-?bar|complementary|"
+    r"widgets?|notices?|cookies?|consent|alerts?|popup|modal|ads?|advert(?:s|isement|isements|ising)?|promos?|promotions?|sponsor(?:s|ed)?|related|recommend(?:ed|ations?)|share|sharing|social|"
+    r"newsletter|subscri(?:be|ption)|comments?|discussion|repl(?:y|ies)|forms?|search|login|pager|pagination)(?![a-z])"
 )
-NAMED_MAIN = re.compile(r"article|\bmain\b|content(?!info)|post|entry|story|\bbody\b|text", re.I)
+NAMED_MAIN = re.compile(r"(?<![a-z])(?:article|main|post|entry|story)?(?:article|main|contents?|post|entry|story|body|text)(?![a-z])")
+_NEW_WORD = re.compile(r"(?<=[a-z])(?=[A-Z])")
 FEATURES = ["bias", "named_aside", "named_main", "aside_tag", "main_tag", "heading", "paragraph", "list", "links", "no_text", "short", "long"]
 
 
@@ -47,11 +52,14 @@ class Page:
         self.parent, self.marks, self.blocks = [-1], [None], []
         self.looks: list[list] = [["html", ""]]
         self.chars, self.linked = [0], [0]
+        self.in_main = [False]  # whether an article or main element is around: its header holds its heading
         self._read(html)
         self.features = [self._features(i) for i in range(len(self.parent))]
 
     def _read(self, html: str) -> None:
         open_tags, node, pieces, hidden, links, at = [("html", 0)], 0, [], 0, 0, 0
+        opened = Counter()  # open tags by name
+        can_end = []  # places in open_tags of those that a new tag may end, or that shield them
 
         def text(upto: int) -> None:
             if open_tags[-1][0] == "head" and html[at:upto].strip():
@@ -73,11 +81,14 @@ class Page:
         def close(depth: int) -> None:
             nonlocal node, hidden, links
             for tag, _ in open_tags[depth:]:
+                opened[tag] -= 1
                 hidden -= tag in HIDDEN
                 links -= tag == "a"
             if any(tag not in INLINE for tag, _ in open_tags[depth:]):
                 end_block()
             del open_tags[depth:]
+            while can_end and can_end[-1] >= depth:
+                can_end.pop()
             node = open_tags[-1][1]
 
         while found := _MARKUP.search(html, at):
@@ -87,19 +98,17 @@ class Page:
             if not tag:
                 continue
             if found[1]:
-                depth = next((k for k in range(len(open_tags) - 1, 0, -1) if open_tags[k][0] == tag), 0)
-                if depth:
-                    close(depth)
+                if opened[tag]:
+                    close(next(k for k in range(len(open_tags) - 1, 0, -1) if open_tags[k][0] == tag))
                 continue
             if tag == "body" or open_tags[-1][0] == "head" and tag not in IN_HEAD:
-                head = next((k for k, (name, _) in enumerate(open_tags) if name == "head"), 0)
-                if head:
-                    close(head)
+                if opened["head"]:
+                    close(next(k for k, (name, _) in enumerate(open_tags) if name == "head"))
             if tag == "br":
                 pieces.append(" ")
             if tag not in INLINE:
                 ends = ENDS_WITH_NEXT.get(tag, set()) | {"p"}
-                for k in range(len(open_tags) - 1, 0, -1):
+                for k in reversed(can_end):
                     if open_tags[k][0] in ends:
                         close(k)
                     elif open_tags[k][0] in HOLDS:
@@ -114,12 +123,16 @@ class Page:
                 mark = _MAIN_MARK.search(found[3]) if "data-main" in found[3] else None
                 self.parent.append(node)
                 self.marks.append(mark and int(mark[1]))
-                self.looks.append([tag, " ".join(a or b or c for a, b, c in _NAMES.findall(found[3]))])
+                self.looks.append([tag, _NEW_WORD.sub("-", " ".join(a or b or c for a, b, c in _NAMES.findall(found[3]))).lower()])
+                self.in_main.append(self.in_main[node] or self.looks[node][0] in ("article", "main"))
                 self.chars.append(0)
                 self.linked.append(0)
                 node = len(self.parent) - 1
             hidden += tag in HIDDEN
             links += tag == "a"
+            opened[tag] += 1
+            if tag in _CAN_END:
+                can_end.append(len(open_tags))
             open_tags.append((tag, node))
         text(len(html))
         end_block()
@@ -130,7 +143,7 @@ class Page:
         on = [0]
         if names:
             on += [1] * bool(NAMED_ASIDE.search(names)) + [2] * bool(NAMED_MAIN.search(names))
-        if tag in ("nav", "header", "footer", "aside", "form", "dialog", "menu"):
+        if tag in ("nav", "footer", "aside", "form", "dialog", "menu") or tag == "header" and not self.in_main[i]:
             on.append(3)
         elif tag in ("article", "main"):
             on.append(4)
