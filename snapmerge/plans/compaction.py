@@ -70,8 +70,7 @@ def _rewrite(spark: SparkSession, table: str, copy: str, lookup_columns: Sequenc
     stats = rows.groupBy(date_col, "__files").agg(*(F.percentile_approx(v, cuts).alias(c) for c, v in values.items())).collect()
 
     def rewrite(part) -> None:
-        ranges = [F.size(F.filter(F.lit(part[c] or []).cast("array<double>"), lambda cut, v=v: cut < v)) for c, v in values.items()]
-        place = _interleaved([F.greatest(r, F.lit(0)) for r in ranges])
+        place = _interleaved([_cuts_below(part[c] or [], v) for c, v in values.items()])
         own = rows.where(F.col(date_col).eqNullSafe(F.lit(part[date_col])))
         spread = F.xxhash64(*(F.col(f"`{c}`") for c in rows.columns))  # splits places with very many rows
         laid = own.repartitionByRange(part["__files"], place, spread).sortWithinPartitions(place, *lookup_columns)
@@ -99,6 +98,10 @@ def _as_number(rows: DataFrame, column: str) -> Column:
     return F.conv(F.hex(F.rpad(F.substring(column, shared + 1, 7), 7, "\0").cast("binary")).substr(1, 14), 16, 10).cast("double")
 
 
+def _cuts_below(cuts: list[float], value: Column) -> Column:
+    return F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut < value))
+
+
 def _interleaved(numbers: list[Column]) -> Column:
     """The numbers' bits taken in turn, highest first: near places have near values of every number."""
     bits = [(F.shiftright(n.cast("bigint"), bit).bitwiseAND(F.lit(1)), bit * len(numbers) + i) for i, n in enumerate(numbers) for bit in range(_BITS)]
