@@ -97,14 +97,14 @@ class BucketedSnapshot:
         written = staged.groupBy(F.col(BUCKET_COL).alias("bucket")).agg(
             F.count(_CHANGED).alias("delta_rows"), F.count(F.lit(1)).alias("row_count"), F.count_distinct(*keys).alias("key_count")
         )
-        written = self.spark.createDataFrame(written.collect(), written.schema).coalesce(1)  # one row per bucket
+        counts = written.collect()  # one row per bucket
         rows = staged.select(*(F.col(f"`{c}`") for c in current.columns))
-        if written.where(F.col("row_count") > LARGE_BUCKET_ROWS).isEmpty():
-            rows = rows.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), BUCKET_COL)
-        else:
+        if any(r["row_count"] > LARGE_BUCKET_ROWS for r in counts):
             rows = rows.hint("rebalance", BUCKET_COL)  # splits large buckets over several tasks
+        else:
+            rows = rows.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), BUCKET_COL)
         rows.write.mode("overwrite").insertInto(self.resource.current)
-        written.write.mode("overwrite").parquet(f"{self.written_path}/step={step}")
+        self.spark.createDataFrame(counts, written.schema).coalesce(1).write.mode("overwrite").parquet(f"{self.written_path}/step={step}")
         self.log.record(step, PUBLISHED)
 
     def written(self, step_column: str = "step") -> DataFrame:
