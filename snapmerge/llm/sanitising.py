@@ -8,6 +8,8 @@ threshold are generalised, or removed, in the texts that hold the value. Everyth
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ CONTEXT_CHARS = 80
 COMMON_WORDS = 2000
 MIN_PLACES, MIN_PLACE_SHARE = 3, 0.5
 GENERALISE_FROM, REMOVE_FROM = 0.6, 0.9
+_BLOCK = 256
+_PIECE_CHARS = 4096
 _NOT_WORD = r"[^\p{L}\p{N}]+"
 _SPAN = "array<struct<kind:string,start:bigint,end:bigint,value:string>>"
 
@@ -39,19 +43,69 @@ def _valid(span: Column) -> Column:
     return F.when(span["kind"] == "ip", parts_fit).when(span["kind"] == "card", card).when(span["kind"] == "phone", F.length(digits).between(9, 15)).otherwise(True)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once, also where ``use`` reads it for each element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the number of each block of ``_BLOCK`` items. Blocks keep the work on long arrays from growing with their square."""
+    return F.transform(F.sequence(F.lit(0), F.greatest(F.floor((F.size(items) - 1) / _BLOCK), F.lit(0)).cast("int")), use)
+
+
 def _matches(text: Column, pattern: Column, kind: Column) -> Column:
     """Spans (code points, end exclusive) of a pattern's matches, from the lengths of what lies between them."""
     start = F.struct(F.lit(0).cast("bigint").alias("at"), F.expr(f"cast(array() as {_SPAN})").alias("spans"))
 
+    def span(begin: Column, end: Column, value: Column) -> Column:
+        return F.struct(kind.alias("kind"), begin.alias("start"), end.alias("end"), value.alias("value"))
+
     def add(done: Column, pair: Column) -> Column:
-        begin = done["at"] + F.length(pair["gap"])
+        begin = done["at"] + pair["gap"]
         end = begin + F.length(pair["value"])
-        span = F.struct(kind.alias("kind"), begin.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span(begin, end, pair["value"]))).alias("spans"))
+
+    def moved(block: Column, by: Column) -> Column:
+        return F.transform(block["spans"], lambda s: span(s["start"] + by, s["end"] + by, s["value"]))
+
+    def joined(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.array(F.lit(0).cast("bigint")), lambda all, b: F.concat(all, F.array(F.element_at(all, -1) + b["at"])))
+        return F.flatten(F.zip_with(blocks, F.slice(starts, F.lit(1), F.size(blocks)), moved))
+
+    def placed(pairs: Column) -> Column:
+        return _once(_blocks(pairs, lambda k: F.aggregate(F.slice(pairs, k * _BLOCK + 1, F.lit(_BLOCK)), start, add)), joined)
 
     values = F.regexp_extract_all(text, pattern, F.lit(0))
-    pairs = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values)), values, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    return F.aggregate(pairs, start, add, lambda done: done["spans"])
+    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(values))
+    return _once(F.zip_with(gaps, values, lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value"))), placed)
+
+
+def _replaced(text: Column, spans: Column, label: Callable[[Column], Column]) -> Column:
+    """``text`` with ``label(span)`` in place of each span; of overlapping ones, those that end within earlier ones get none.
+
+    ``spans`` are in order of their start.
+    """
+
+    def block(spans: Column, k: Column) -> Column:
+        def end_before(n: Column) -> Column:
+            return F.coalesce(F.array_max(F.slice(spans, F.lit(1), n)["end"]), F.lit(0).cast("bigint"))
+
+        first, last = end_before(k * _BLOCK), (k + 1) * _BLOCK >= F.size(spans)
+        end = F.when(last, F.length(text).cast("bigint")).otherwise(end_before((k + 1) * _BLOCK))
+        part = F.struct(first.alias("from"), F.substring(text, first + 1, end - first).alias("text"))
+        return _once(part, lambda part: filled(part, F.slice(spans, k * _BLOCK + 1, F.lit(_BLOCK))))
+
+    def filled(part: Column, spans: Column) -> Column:
+        def add(done: Column, span: Column) -> Column:
+            between = F.substring(part["text"], done["at"] - part["from"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+            shown = F.when(span["end"] <= done["at"], "").otherwise(label(span))
+            return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["text"], between, shown).alias("text"))
+
+        start = F.struct(part["from"].alias("at"), F.lit("").alias("text"))
+        rest = F.length(part["text"])
+        return F.aggregate(spans, start, add, lambda done: F.concat(done["text"], F.substring(part["text"], done["at"] - part["from"] + 1, rest)))
+
+    return _once(spans, lambda spans: F.array_join(_blocks(spans, lambda k: block(spans, k)), ""))
 
 
 def form_spans(text: Column) -> Column:
@@ -79,7 +133,7 @@ def _revealing_terms(texts: DataFrame, found: DataFrame, folder: str) -> DataFra
     distinct = texts.select(F.md5("text").alias("text_key"), words.alias("words")).groupBy("text_key").agg(F.first("words").alias("words"))
     total = F.lit(texts.select(F.md5("text")).distinct().count()).cast("double")
     terms = distinct.select(F.explode(F.split("words", " ")).alias("term"))
-    terms.where(F.length("term") >= 3).groupBy("term").agg(F.count("*").alias("with_term")).write.parquet(f"{folder}/counts")
+    terms.where("term <> ''").groupBy("term").agg(F.count("*").alias("with_term")).write.parquet(f"{folder}/counts")
     with_term = spark.read.parquet(f"{folder}/counts")
     # The most common words, as far as they are in too many texts to reveal even the most frequent value.
     most = F.greatest(F.coalesce(F.max("with_value"), F.lit(1)), F.lit(1))
@@ -98,17 +152,16 @@ def _revealing_terms(texts: DataFrame, found: DataFrame, folder: str) -> DataFra
 
     # Near copies mostly share the lowest and the highest hash of their runs of four words.
     spans = F.array_sort(F.transform("base", lambda s: F.struct(s["start"], s["end"])))
-    starts, ends = F.concat(spans["start"], F.array(F.length("text").cast("bigint"))), F.concat(F.array(F.lit(0).cast("bigint")), spans["end"])
-    outside = F.array_join(F.zip_with(ends, starts, lambda a, b: F.substring("text", a + 1, F.greatest(b - a, F.lit(0)))), " ")
+    outside = _replaced(F.col("text"), spans, lambda span: F.lit(" "))
     whole = found.select("text_key", "text", "base").join(mentions, "text_key").withColumn("words", F.split(F.lower(outside), _NOT_WORD))
     whole = whole.withColumn("runs", F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda v, w: F.xxhash64(v, w)))
     whole = whole.withColumn("runs", F.zip_with("runs", F.slice("runs", F.lit(3), F.size("runs")), lambda v, w: F.xxhash64(v, w)))
-    whole = whole.crossJoin(F.broadcast(common)).withColumn("words", F.filter(F.array_except("words", "common"), lambda w: F.length(w) >= 3))
+    whole = whole.crossJoin(F.broadcast(common)).withColumn("words", F.filter(F.array_except("words", "common"), lambda w: w != ""))
     whole = whole.select("text_key", "words", F.xxhash64(F.array_min("runs"), F.array_max("runs")).alias("origin"), F.explode("values").alias("v"))
     far = F.struct(F.array_min("v.mentions")["beside"].alias("beside"), F.array_except("words", F.flatten("v.mentions.words")).alias("words"))
     seen = whole.select("text_key", "origin", "v.value", F.explode(F.concat("v.mentions", F.array(far))).alias("m"))
     seen = seen.select("text_key", "value", F.xxhash64("origin", "m.beside").alias("place"), F.explode(F.array_distinct("m.words")).alias("term"))
-    seen = seen.where(F.length("term") >= 3)
+    seen = seen.where("term <> ''")
     pairs = seen.groupBy("value", "term", "place").agg(F.count_distinct("text_key").alias("texts"))
     pairs = pairs.groupBy("value", "term").agg(F.count("*").alias("places"), F.sum("texts").alias("together"))
     pairs = pairs.where((F.col("places") >= MIN_PLACES) & (F.col("places") >= MIN_PLACE_SHARE * F.col("together"))).join(with_value, "value")
@@ -127,16 +180,20 @@ def spans_by_text(docs: DataFrame, text_column: str = "text") -> DataFrame:
     spark, folder = docs.sparkSession, scratch_folder(docs.sparkSession, "personal-data")
     texts = docs.select(F.col(text_column).alias("text")).where("text is not null")
 
-    def near(span: Column) -> Column:
+    pieces = F.transform(F.sequence(F.lit(0), F.floor(F.length("text") / _PIECE_CHARS).cast("int")), lambda k: F.substring("text", k * _PIECE_CHARS + 1, F.lit(_PIECE_CHARS)))
+
+    def near(pieces: Column, span: Column) -> Column:
+        def cut(start: Column, n: Column) -> Column:
+            k = F.floor(start / _PIECE_CHARS).cast("int")
+            return F.substring(F.concat(F.get(pieces, k), F.coalesce(F.get(pieces, k + 1), F.lit(""))), start % _PIECE_CHARS + 1, n)
+
         before = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
         return F.struct(
-            span["value"].alias("value"),
-            F.substring("text", before + 1, span["start"] - before).alias("before"),
-            F.substring("text", span["end"] + 1, F.lit(CONTEXT_CHARS)).alias("after"),
+            span["value"].alias("value"), cut(before, span["start"] - before).alias("before"), cut(span["end"], F.lit(CONTEXT_CHARS)).alias("after")
         )
 
     spans = texts.withColumn("base", form_spans(F.col("text"))).where(F.size("base") > 0)
-    spans = spans.select(F.md5("text").alias("text_key"), "text", "base", F.transform("base", near).alias("near"))
+    spans = spans.select(F.md5("text").alias("text_key"), "text", "base", _once(pieces, lambda p: F.transform("base", lambda s: near(p, s))).alias("near"))
     spans.groupBy("text_key").agg(*(F.first(c).alias(c) for c in ("text", "base", "near"))).write.parquet(f"{folder}/base")
     found = spark.read.parquet(f"{folder}/base")
 
@@ -148,14 +205,15 @@ def spans_by_text(docs: DataFrame, text_column: str = "text") -> DataFrame:
     risky.groupBy("text_key", by_share.alias("kind")).agg(F.array_join(F.sort_array(F.collect_set("term")), "|").alias("words")).write.parquet(f"{folder}/risky")
     risky = spark.read.parquet(f"{folder}/risky")
 
-    keyed = texts.withColumn("text_key", F.md5("text")).join(risky, "text_key")
+    keyed = found.select("text_key", "text").join(risky, "text_key")
     whole_word = F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.col("words"), F.lit(r")(?![\p{L}\p{N}])"))
     added = keyed.select("text_key", "kind", _matches(F.col("text"), whole_word, F.col("kind")).alias("spans"))
-    added = added.groupBy("text_key", "kind").agg(F.first("spans").alias("spans")).groupBy("text_key")
-    added = added.agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("added"))
+    added = added.groupBy("text_key").agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("added"))
     apart = F.filter("added", lambda t: ~F.exists("base", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     none = F.expr(f"cast(array() as {_SPAN})")
-    return found.drop("text", "near").join(added, "text_key", "left").select("text_key", "base", F.coalesce(apart, none).alias("added"))
+    spans = found.drop("text", "near").join(added, "text_key", "left").select("text_key", "base", F.coalesce(apart, none).alias("added"))
+    spans.write.parquet(f"{folder}/spans")  # read from a file, a text with very many copies can be split where it is joined
+    return spark.read.parquet(f"{folder}/spans")
 
 
 def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -179,21 +237,19 @@ def mask_personal_data(docs: DataFrame, text_column: str = "text", length_column
 
     ``length_column``, if there, gets the new length of changed texts. All else, and the row count, stays.
     """
-    folder = scratch_folder(docs.sparkSession, "masks")
-    spans_by_text(docs, text_column).select(F.col("text_key").alias("_text_key"), F.array_sort(F.transform(F.concat("base", "added"), lambda s: F.struct(s["start"], s["end"], s["kind"]))).alias("_spans")).write.parquet(folder)
-    masks = docs.sparkSession.read.parquet(folder)
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.lit("").alias("text"))
-
-    def replace(done: Column, span: Column) -> Column:
-        label = F.when((span["kind"] == "removed") | (span["end"] <= done["at"]), "").otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
-        between = F.substring(F.col(text_column), done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["text"], between, label).alias("text"))
-
-    masked = F.aggregate("_spans", start, replace, lambda done: F.concat(done["text"], F.substring(F.col(text_column), done["at"] + 1, F.length(text_column))))
-    joined = docs.withColumn("_text_key", F.md5(text_column)).join(masks, "_text_key", "left")
-    changed = {text_column: F.when(F.col("_spans").isNotNull(), masked).otherwise(F.col(text_column))}
-    joined = joined.withColumns(changed)
+    spans, key = "_spans_of_text", "_key_of_text"
+    while {spans, key} & set(docs.columns):
+        spans, key = f"_{spans}", f"_{key}"
+    ordered = F.array_sort(F.transform(F.concat("base", "added"), lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    masks = spans_by_text(docs, text_column).select(F.col("text_key").alias(key), ordered.alias(spans))
+
+    def label(span: Column) -> Column:
+        return F.when(span["kind"] == "removed", "").otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
+
+    joined = docs.withColumn(key, F.md5(text_column)).join(masks, key, "left")
+    found = F.col(spans).isNotNull()
+    joined = joined.withColumn(text_column, F.when(found, _replaced(F.col(text_column), F.col(spans), label)).otherwise(F.col(text_column)))
     if length_column in docs.columns:
-        new = F.when(F.col("_spans").isNotNull(), F.length(text_column)).otherwise(F.col(length_column))
+        new = F.when(found, F.length(text_column)).otherwise(F.col(length_column))
         joined = joined.withColumn(length_column, new.cast(docs.schema[length_column].dataType))
     return joined.select(*docs.columns)

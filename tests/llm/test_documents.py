@@ -2,6 +2,7 @@
 
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -315,3 +316,23 @@ def test_labelled_sample_is_bounded_when_an_id_repeats(spark):
     docs = spark.range(3000).selectExpr("id % 3 as doc_id", "cast(id as string) as text")
     labels = spark.createDataFrame([(0, 1), (1, 0)], "doc_id bigint, label int")
     assert sorted(r["label"] for r in labelled.labelled_sample(docs, labels, 20).collect()) == [0, 1]
+
+
+def test_short_names_are_masked(spark):
+    # Made-up letters with a made-up address.
+    letters = [f"{prose(30, i)} 王芳 writes from fang@example.org about {prose(20, 90 + i)}" for i in range(12)]
+    masked = masked_texts(spark, letters)
+    assert not any("王芳" in t or "@" in t for t in masked) and all(prose(30, i) in t for i, t in enumerate(masked))
+
+
+def test_very_many_values_in_one_text(spark):
+    # Made-up addresses.
+    parts = [f"é{'x' * (i % 7)} u{i}@mail{i % 11}.example" for i in range(100_000)]
+    text, began = " ".join(parts), time.monotonic()
+    docs = spark.createDataFrame([(1, text), (2, text[:4000])], "doc_id long, text string")
+    found = sanitising.personal_data(docs).where("doc_id = 1").first()["base"]
+    assert [s["value"] for s in found] == [p.split(" ")[1] for p in parts]
+    assert all(text[s["start"] : s["end"]] == s["value"] for s in found)
+    masked = sanitising.mask_personal_data(docs).where("doc_id = 1").first()["text"]
+    assert masked == " ".join(p.split(" ")[0] + " [email]" for p in parts)
+    assert time.monotonic() - began < 120
