@@ -27,6 +27,8 @@ NOTICES = [
     "licensed under", "released under", "all rights reserved", "copyright", "©", "cookies", "privacy policy", "terms of service", "terms of use",
     "subscribe", "newsletter", "sign in", "sign up", "log in", "click here", "read more", "follow us", "back to top", "advertisement", "javascript",
 ]
+#: One such phrase marks a line of up to this many words; in longer ones it takes more of them.
+WORDS_PER_NOTICE = 25
 FEATURES = ["bias", "short", "long", "ends", "symbols", "many_symbols", "capitals", "shouts", "repeats", "seen", "notice", "links"]
 
 
@@ -47,7 +49,7 @@ def line_features(line: str, seen: bool) -> list[bool]:
         line.count("!") > 0.3 * n,
         n >= 6 and len(set(words)) < 0.4 * n,
         seen,
-        any(x in lower for x in NOTICES),
+        n <= WORDS_PER_NOTICE * sum(x in lower for x in NOTICES),
         "http" in line or "www." in line,
     ]
 
