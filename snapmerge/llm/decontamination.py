@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from snapmerge.workspace import scratch_folder
 
-#: 1: the word counts; 0: any word may stand there.
-MASKS = ["1110110101", "1101011011", "1011101101", "1110011011"]
+#: 1: the word counts; 0: any word may stand there. For any two places, one of the masks ignores both, so that a
+#: run of ten words with up to two replaced is always hit.
+MASKS = ["0011101100", "0100110101", "0111011000", "1001000111", "1010001011", "1100110010"]
 SPAN = len(MASKS[0])
 MARGIN = 60
 MIN_WORDS = 12
@@ -132,6 +133,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str = "
         for batch in batches:
             rows = []
             for i, text in enumerate(batch.column(2)):
+                row = number
                 words = _hashed_words(text.as_py(), known)
                 hashes = _window_hashes(words)
                 found = _passes(hashes, bitmap.value)
@@ -139,18 +141,18 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str = "
                 for group in np.split(places, np.flatnonzero(np.diff(places) > 2 * MARGIN) + 1) if len(places) else []:
                     start = max(0, int(group[0]) - MARGIN)
                     near = [{"hash": int(h), "at": int(p) - start} for p in group for h in hashes[found[:, p], p].view("i8")]
-                    rows.append((i, number, start, words[start : group[-1] + SPAN + MARGIN].view("i8"), near))
+                    rows.append((i, row, number, start, words[start : group[-1] + SPAN + MARGIN].view("i8"), near))
                     number += 1
             if rows:
-                of, region, start, words, near = zip(*rows)
+                of, row, region, start, words, near = zip(*rows)
                 near_type = pa.list_(pa.struct([("hash", pa.int64()), ("at", pa.int32())]))
                 kept = batch.take(pa.array(of, pa.int64()))
-                columns = [kept.column(0), kept.column(1), pa.array(region), pa.array(start, pa.int64()), pa.array(words, pa.list_(pa.int64())), pa.array(near, near_type)]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "region", "start", "words", "near"])
+                columns = [kept.column(0), kept.column(1), pa.array(row), pa.array(region), pa.array(start, pa.int64()), pa.array(words, pa.list_(pa.int64())), pa.array(near, near_type)]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "row", "region", "start", "words", "near"])
 
     key = docs.schema[id_column].dataType.simpleString()
     texts = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
-    found = texts.mapInArrow(hits, f"doc_id {key}, text_hash bigint, region bigint, start bigint, words array<bigint>, near array<struct<hash:bigint,at:int>>")
+    found = texts.mapInArrow(hits, f"doc_id {key}, text_hash bigint, row bigint, region bigint, start bigint, words array<bigint>, near array<struct<hash:bigint,at:int>>")
     found.write.parquet(f"{folder}/regions")
     regions = spark.read.parquet(f"{folder}/regions")
 
@@ -167,8 +169,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     checked = pairs.join(regions.drop("near"), "region").join(items.select("item_id", F.col("words").alias("item")), "item_id")
     checked = checked.withColumn("v", verified("words", "item", "shift")).where("v.found")
     best = F.max(F.struct("v.n_equal", "v.n", (F.col("start") + F.col("v.start")).alias("first_word"))).alias("best")
-    # A region belongs to one document row; the row's other regions may hold the same item again.
-    longest = checked.groupBy("doc_id", "text_hash", "item_id").agg(best)
+    # ``row`` is the first region of a document row, whose other regions may hold the same item again.
+    longest = checked.groupBy("row", "doc_id", "text_hash", "item_id").agg(best)
     return longest.select("doc_id", "item_id", "text_hash", "best.first_word", F.col("best.n").alias("n_words"), "best.n_equal")
 
 

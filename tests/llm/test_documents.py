@@ -135,6 +135,22 @@ def test_passages_with_replaced_words_are_found(spark):
     assert decontamination.benchmark_overlaps(docs.limit(0), bench).count() == 0
 
 
+@pytest.mark.parametrize("length", [10, 12, 15, 20, 30])
+def test_passages_with_a_fifth_replaced_are_found(spark, length):
+    rng, docs, items = np.random.default_rng(length), [], []
+    for i in range(60):
+        passage = [f"w{i}x{k}" for k in range(length)]
+        items.append((i, " ".join(passage)))
+        for k in rng.choice(np.arange(1, length - 1), length // 5, replace=False):
+            passage[k] = f"other{k}"
+        docs.append((i, " ".join([prose(30, i), *passage, prose(30, i + 1)])))
+    docs.append(docs[0])  # repeated rows each count
+    found = decontamination.benchmark_overlaps(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    found = sorted((r["doc_id"], r["item_id"]) for r in found.collect())
+    assert found[:2] == [(0, 0), (0, 0)] and all(d == i for d, i in found)
+    assert len(set(found)) >= 0.9 * 60
+
+
 def test_overlaps_are_the_longest_good_runs():
     item = np.arange(24)
     replaced = np.where((item >= 11) & (item < 14), 99, item)
@@ -151,6 +167,13 @@ def test_overlaps_are_the_longest_good_runs():
         assert equal == same[start : start + n].sum() and 5 * equal >= 4 * n
 
 
+def test_one_phrase_does_not_condemn_a_long_line():
+    text, field = ". ".join(prose(15, s).capitalize() for s in range(6)) + ".", line_rules.trained_field()
+    assert all(line_rules.judge(f"{text} {end}".strip(), field)[-1] for end in ("", "She baked cookies.", "The copyright was sold."))
+    menu = "Sign in\nSign up\nPrivacy policy\nTerms of use\nAll rights reserved\nSubscribe to our newsletter\n"
+    assert not line_rules.judge(menu + "\n".join(f"Read more {i}" for i in range(20)), field)[-1]
+
+
 def test_line_rules(spark):
     text = ". ".join(prose(15, s).capitalize() for s in range(6)) + "."
     junk = "\n".join(" | ".join(prose(12, s).split()) for s in range(8))
