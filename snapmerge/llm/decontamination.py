@@ -78,7 +78,7 @@ def _benchmark_windows(items: DataFrame) -> DataFrame:
 
 def _filter_bitmap(hashes: DataFrame) -> np.ndarray:
     """Two bits for each hash, in a bitmap of at most ``MAX_FILTER_BITS``; when full, it only lets more through."""
-    bits = min(MAX_FILTER_BITS, 1 << max(16, (64 * hashes.count()).bit_length()))
+    bits = min(MAX_FILTER_BITS, 1 << max(16, (512 * hashes.count()).bit_length()))
     spots = hashes.select(F.explode(F.array(F.col("hash").bitwiseAND(bits - 1), F.shiftrightunsigned("hash", 32).bitwiseAND(bits - 1))).alias("spot"))
     cells = spots.groupBy(F.shiftright("spot", 6).alias("cell")).agg(F.expr("bit_or(shiftleft(1L, cast(spot & 63 as int)))").alias("bits"))
     found = cells.toPandas()
@@ -88,9 +88,13 @@ def _filter_bitmap(hashes: DataFrame) -> np.ndarray:
 
 
 def _passes(hashes: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
-    last, found = np.uint64(64 * len(bitmap) - 1), np.ones(hashes.shape, bool)
-    for spot in (hashes & last, (hashes >> np.uint64(32)) & last):
-        found &= (bitmap[spot >> np.uint64(6)] >> (spot & np.uint64(63))) & np.uint64(1) == 1
+    last = np.uint64(64 * len(bitmap) - 1)
+
+    def is_set(spot: np.ndarray) -> np.ndarray:
+        return (bitmap[spot >> np.uint64(6)] >> (spot & np.uint64(63))) & np.uint64(1) == 1
+
+    found = is_set(hashes & last)
+    found[found] = is_set((hashes[found] >> np.uint64(32)) & last)
     return found
 
 
