@@ -9,7 +9,7 @@ from snapmerge.operators.keys import candidate_keys
 from snapmerge.operators.linked import linked_groups
 from snapmerge.operators.reviews import backfill_differences, feed_differences, rows_as_of
 from snapmerge.operators.similar import similar_names
-from tests.conftest import rows
+from tests.conftest import plan_text, rows
 
 
 def merged(snapshot, landing, dates):
@@ -99,6 +99,20 @@ def test_candidate_keys_equal_a_full_search(spark):
         assert {tuple(r) for r in found.collect()} == expected
 
 
+def test_candidate_keys_tell_apart_where_a_null_stands(spark):
+    data = [(None, "x", 1, "d"), ("x", None, 1, "d")]
+    found = candidate_keys(spark.createDataFrame(data, "a string, b string, c int, TECHNICAL_DATE string"))
+    assert rows(found) == [("a", 1), ("b", 1)]
+
+
+def test_candidate_keys_shuffle_no_values(spark):
+    data = [(i, f"name {i // 2}", i % 3, "d") for i in range(12)]
+    found = candidate_keys(spark.createDataFrame(data, "ID int, NAME string, KIND int, TECHNICAL_DATE string"))
+    shuffled = [part for part in plan_text(found).split("\n\n") if ") Exchange" in part]
+    assert shuffled and not any("NAME#" in part for part in shuffled)
+    assert rows(found) == [("ID", 0), ("NAME,KIND", 0)]
+
+
 def test_feed_differences_by_date_and_key(spark):
     old = [(1, "A", 3, "2024-03-15"), (1, "B", 3, "2024-03-15"), (2, "A", None, "2024-03-15"), (3, "A", 1, "2024-03-15"), (None, "A", 1, "2024-03-15"), (9, "A", 1, "2024-03-14")]
     new = [(1, "B", "3", "2024-03-15"), (1, "A", "3", "2024-03-15"), (2, "a", "03", "2024-03-15"), (4, "A", "1", "2024-03-15")]
