@@ -5,17 +5,17 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapmerge.operators.merge import DEFAULT_DATE_COL
-from snapmerge.plans.catalog import quote
 from snapmerge.plans.jobs import PUBLISHED, STAGED, ProgressLog
 from snapmerge.workspace import unique_tag
 
 DEFAULT_FILE_BYTES = 256 << 20
 _BITS = 6
+_SPREAD = 256
 
 
 def small_file_partitions(spark: SparkSession, table: str, date_col: str, file_bytes: int) -> dict[str | None, int]:
@@ -64,26 +64,34 @@ def compact_partitions(
 
 
 def _rewrite(spark: SparkSession, table: str, copy: str, lookup_columns: Sequence[str], date_col: str) -> int:
+    """Write the copied partitions back in one job, each file by a task of its own."""
     rows = spark.read.parquet(copy)
-    values = {c: _as_number(rows, c) for c in lookup_columns}
+    values = {f"__value{i}": _as_number(rows, c) for i, c in enumerate(lookup_columns)}
     cuts = [k / (1 << _BITS) for k in range(1, 1 << _BITS)]
-    stats = rows.groupBy(date_col, "__files").agg(*(F.percentile_approx(v, cuts).alias(c) for c, v in values.items())).collect()
-
-    def rewrite(part) -> None:
-        place = _interleaved([_cuts_below(part[c] or [], v) for c, v in values.items()])
-        own = rows.where(F.col(date_col).eqNullSafe(F.lit(part[date_col])))
-        spread = F.xxhash64(*(F.col(f"`{c}`") for c in rows.columns))  # splits places with very many rows
-        laid = own.repartitionByRange(part["__files"], place, spread).sortWithinPartitions(place, *lookup_columns)
-        columns = ", ".join(quote(c) for c in rows.columns if c not in (date_col, "__files"))
-        view = f"compacted_{unique_tag()}"
-        laid.createOrReplaceTempView(view)
-        # An unnamed partition holds the rows without a date.
-        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({quote(date_col)} = :d) SELECT {columns} FROM {view}", args={"d": part[date_col]})
-        spark.catalog.dropTempView(view)
-
-    for part in stats:  # one after the other: Spark keeps unfinished files of all partitions in one folder
-        rewrite(part)
-    return len(stats)
+    parts = rows.groupBy(date_col, "__files").agg(*(F.percentile_approx(v, cuts).alias(c) for c, v in values.items()))
+    parts = parts.withColumn("__first", F.sum("__files").over(Window.orderBy(date_col)) - F.col("__files")).collect()  # one row per partition
+    kinds = ", ".join(f"{c} array<double>" for c in values)
+    known = spark.createDataFrame([tuple(p) for p in parts], f"__date string, __all int, {kinds}, __first bigint").drop("__all")
+    place = _interleaved([_cuts_below(F.coalesce(c, F.array().cast("array<double>")), v) for c, v in values.items()])
+    spread = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in rows.columns)), F.lit(_SPREAD))  # splits places with very many rows
+    placed = rows.join(F.broadcast(known), F.col(date_col).cast("string").eqNullSafe(F.col("__date"))).withColumn("__place", place * _SPREAD + spread)
+
+    # The place at which each further file of a partition starts, so that its files get about equal numbers of rows.
+    counts = placed.where("__files > 1").groupBy("__date", "__files", "__place").agg(F.count(F.lit(1)).alias("n"))
+    before = F.sum("n").over(Window.partitionBy("__date").orderBy("__place")) - F.col("n")
+    file = F.floor(before * F.col("__files") / F.sum("n").over(Window.partitionBy("__date")))
+    starts = counts.select("__date", "__place", file.alias("file")).groupBy("__date", "file").agg(F.min("__place").alias("start")).where("file > 0")
+    starts = starts.groupBy("__date").agg(F.collect_list("start").alias("__starts")).withColumnRenamed("__date", "__started")
+    laid = placed.join(F.broadcast(starts), F.col("__date").eqNullSafe(F.col("__started")), "left")
+    further = F.when(F.col("__starts").isNull(), 0).otherwise(F.size(F.filter("__starts", lambda start: start <= F.col("__place"))))
+    laid = laid.withColumn("__file", (F.col("__first") + further).cast("int"))
+    laid = laid.repartitionById(sum(p["__files"] for p in parts), F.col("__file")).sortWithinPartitions(date_col, "__place", *lookup_columns)
+    view = f"compacted_{unique_tag()}"
+    laid.select(*(F.col(f"`{c}`") for c in spark.table(table).columns)).createOrReplaceTempView(view)
+    # Dynamic: the partitions without copied rows stay.
+    spark.sql(f"INSERT OVERWRITE TABLE {table} WITH ('partitionOverwriteMode' = 'dynamic') SELECT * FROM {view}")
+    spark.catalog.dropTempView(view)
+    return len(parts)
 
 
 def _as_number(rows: DataFrame, column: str) -> Column:
@@ -98,8 +106,8 @@ def _as_number(rows: DataFrame, column: str) -> Column:
     return F.conv(F.hex(F.rpad(F.substring(column, shared + 1, 7), 7, "\0").cast("binary")).substr(1, 14), 16, 10).cast("double")
 
 
-def _cuts_below(cuts: list[float], value: Column) -> Column:
-    return F.size(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut < value))
+def _cuts_below(cuts: Column, value: Column) -> Column:
+    return F.size(F.filter(cuts, lambda cut: cut < value))
 
 
 def _interleaved(numbers: list[Column]) -> Column:

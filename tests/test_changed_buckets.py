@@ -158,6 +158,20 @@ def test_compaction_changes_no_row_and_lookups_skip_files(spark, tmp_dir):
     assert row_differences(feed, spark.read.table(firma.landing).select(*feed.columns)).isEmpty()
 
 
+def test_compaction_takes_no_more_jobs_for_more_partitions(spark, tmp_dir):
+    jobs = []
+    for dates in (2, 12):
+        firma = new_table(spark, f"{tmp_dir}/{dates}")
+        feed = spark.range(60).select(F.col("id").alias("ID"), F.format_string("2024-03-%02d", F.col("id") % dates + 1).alias("TECHNICAL_DATE"))
+        feed.repartition(3).write.partitionBy("TECHNICAL_DATE").format("parquet").saveAsTable(firma.landing)
+        spark.sparkContext.setJobGroup(f"compaction of {dates}", "")
+        assert compact_partitions(spark, firma.landing, ["ID"], f"{tmp_dir}/{dates}/work") == dates
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"compaction of {dates}")))
+        assert row_differences(feed, spark.read.table(firma.landing).select(*feed.columns)).isEmpty()
+    spark.sparkContext.setJobGroup("", "")
+    assert 0 < jobs[1] < jobs[0] + 5
+
+
 def test_checksums_find_every_difference(spark):
     before = spark.range(500).selectExpr("nullif(id % 300, 7) as ID", "cast(id % 300 as string) as v")
     extra = spark.createDataFrame([(4, "4"), (None, "new"), (900, None)], "ID long, v string")
