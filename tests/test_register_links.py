@@ -84,6 +84,13 @@ def test_similar_names_equal_all_pairs(spark):
     assert {(r["name_a"], r["name_b"]): r["similarity"] for r in found} == expected
 
 
+def test_similar_names_keep_other_columns_and_spread_the_comparison(spark):
+    names = [("BETA CONSTRUCT IMPEX SRL", 2), ("ALFA CONSTRUCT IMPEX SRL", 5), ("BETA CONSTRUCT IMPEX SRL.", 7)]
+    found = similar_names(spark.createDataFrame(names, "name string, firms int"), "name")
+    assert [(r["name_a"], r["name_b"], r["firms_a"], r["firms_b"]) for r in found.collect()] == [(names[0][0], names[2][0], 2, 7)]
+    assert "REPARTITION_BY_NUM" in plan_text(found)  # else few tasks would compare all names, which are small
+
+
 def test_candidate_keys_equal_a_full_search(spark):
     rng = np.random.default_rng(14)
     for values in (2, 4):
