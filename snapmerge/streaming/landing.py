@@ -49,11 +49,11 @@ def apply_dates(
             if log.has(d, step) and source is not None and earlier is not None and earlier != source:
                 raise ValueError(f"load date {d} arrived in micro-batch {source} after batch {earlier} applied it")
 
-    def staged_for(d: str):
-        return lambda: upsert(spark.table(resource.current), batch.where(F.col(date_col) == d).drop(date_col), keys)
+    def changes_of(d: str):
+        return lambda: batch.where(F.col(date_col) == d).drop(date_col)
 
     finished = publish_outstanding(spark, resource, log)
-    return finished + [d for d in dates if stage_and_publish(spark, resource, d, staged_for(d), log, source)]
+    return finished + [d for d in dates if stage_and_publish(spark, resource, d, changes_of(d), keys, log, source)]
 
 
 def start_landing_upsert(
