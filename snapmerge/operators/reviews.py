@@ -171,6 +171,26 @@ def rows_without_parent(rows: DataFrame, parents: DataFrame, reference: str, key
     return rows.where(F.col(reference).isNotNull()).join(known, F.col(reference) == F.col("_parent"), "left_anti")
 
 
+def rows_without_parent_by_date(
+    rows: DataFrame, parents: DataFrame, dates: Sequence[str], reference: str, key: str = "ID", since: str = "since", date_col: str = "LOAD_DATE"
+) -> DataFrame:
+    """``rows_without_parent`` after each of ``dates``, for snapshots given with all rows that they ever held.
+
+    ``since`` says which date brought a row, empty for the first ones. A row is held until the next date that brings
+    its key, one with a NULL key for good. A parent's key stays once it has come.
+    """
+    brought = rows.where(F.col(key).isNotNull()).select(F.col(key).alias("_key"), F.col(since).alias("_since")).distinct()
+    brought = brought.withColumn("_until", F.lead("_since").over(Window.partitionBy("_key").orderBy("_since")))
+    same = (F.col(key) == F.col("_key")) & (F.col(since) == F.col("_since"))
+    held = rows.where(F.col(reference).isNotNull()).join(brought, same, "left").drop("_key", "_since")
+    never = rows_without_parent(held, parents, reference, key).withColumn("_came", F.lit(None).cast("string"))
+    came = parents.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_parent")).agg(F.min(since).alias("_came")).where("_came > ''")
+    late = held.join(came, F.col(reference) == F.col("_parent")).drop("_parent")
+    days = F.array(*map(F.lit, dates)).cast("array<string>")
+    without = F.filter(days, lambda d: (d >= F.col(since)) & F.coalesce(d < F.col("_until"), F.lit(True)) & F.coalesce(d < F.col("_came"), F.lit(True)))
+    return never.union(late).select(F.explode(without).alias(date_col), *(F.col(f"`{c}`") for c in rows.columns if c != since))
+
+
 def union_reports(reports: dict[tuple[str, str], DataFrame]) -> DataFrame:
     """One report of several tables, with ``database`` and ``table_name`` in front."""
     named = [df.select(F.lit(db).alias("database"), F.lit(table).alias("table_name"), "*") for (db, table), df in reports.items()]
