@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from snapmerge.functions.dates import is_iso_date
-from snapmerge.operators.merge import DEFAULT_DATE_COL, DEFAULT_KEYS, keep_latest, union_by_name, upsert
+from snapmerge.operators.merge import DEFAULT_DATE_COL, DEFAULT_KEYS
 from snapmerge.plans.bucketed import DEFAULT_BUCKETS, BucketedSnapshot
 from snapmerge.plans.catalog import Resource
 from snapmerge.plans.jobs import PUBLISHED, STAGED, ProgressLog, publish_outstanding, stage_and_publish
@@ -110,11 +110,11 @@ def start_unordered_upsert(
 ) -> StreamingQuery:
     """Keep a snapshot right while landing rows arrive in any order, with a load date's rows in several batches.
 
-    The snapshot is a bucketed table (``BucketedSnapshot.create``) whose column ``LOAD_DATE`` says which date brought
+    The snapshot is a ``BucketedSnapshot`` with ``latest_by="LOAD_DATE"``, the column that says which date brought
     a row; rows from before all dates have NULL. A batch's rows replace those of older dates with the same key,
     join those of the same date, and are left out where the snapshot has a newer one, so neither the order of
     arrival nor the division into batches changes the result. Rows with a NULL in their key always stay. Rows whose
-    date is not an ISO date go to ``<checkpoint>/rejected_rows``. A batch rewrites only the buckets that it has rows in,
+    date is not an ISO date go to ``<checkpoint>/rejected_rows``. A batch writes only to the buckets that it has rows in,
     and is published once, also if the job stops in the middle of it.
     """
     root = checkpoint.rstrip("/")
@@ -125,8 +125,8 @@ def start_unordered_upsert(
             iso = is_iso_date(F.col(date_col))
             cached.where(~iso).write.mode("overwrite").parquet(f"{root}/rejected_rows/batch-{batch_id}")
             changes = cached.where(iso).withColumnRenamed(date_col, LOAD_DATE_COL)
-            snapshot = BucketedSnapshot(batch.sparkSession, resource, f"{root}/published", keys, buckets)
-            snapshot.apply(f"batch-{batch_id}", changes, lambda held, new: keep_latest(union_by_name(held, new), keys, LOAD_DATE_COL))
+            snapshot = BucketedSnapshot(batch.sparkSession, resource, f"{root}/published", keys, buckets, LOAD_DATE_COL)
+            snapshot.apply(f"batch-{batch_id}", changes)
         finally:
             cached.unpersist()
 

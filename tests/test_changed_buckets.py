@@ -102,7 +102,7 @@ def test_order_of_arrival_does_not_matter(spark, tmp_dir, monkeypatch):
     for n, order in enumerate(([0, 5, 1, 7], [1, 4, 0, 5])):
         root = f"{tmp_dir}/{n}"
         table = new_table(spark, root)
-        snapshot = BucketedSnapshot(spark, table, f"{root}/checkpoint/published", buckets=3)
+        snapshot = BucketedSnapshot(spark, table, f"{root}/checkpoint/published", buckets=3, latest_by="LOAD_DATE")
         snapshot.create(spark.createDataFrame([(1, "first", None), (3, "kept", None), (None, "z", None)], "ID long, v string, LOAD_DATE string"))
         lots = [[sent[i]] for i in order] + [[r for i, r in enumerate(sent) if i not in order]]
         for i, lot in enumerate(lots):
