@@ -13,6 +13,17 @@ from snapmerge.functions.schema import align, merged_columns
 from snapmerge.operators.compare import row_differences
 from snapmerge.operators.merge import DEFAULT_DATE_COL, keep_latest
 
+ROWS_PER_PARTITION = 100_000
+
+
+def partitions_for(*frames: DataFrame) -> int:
+    """How many partitions keep a task's share of all rows small, however many there are.
+
+    Adaptive execution sizes partitions by their compressed bytes, which say little about the memory that rows with
+    many repeated texts take once they are sorted or grouped.
+    """
+    return 1 + sum(df.count() for df in frames) // ROWS_PER_PARTITION
+
 
 def schema_drift(current: DataFrame, landing: DataFrame, date_col: str = DEFAULT_DATE_COL) -> DataFrame:
     """For each ISO load date of ``landing``: the columns it adds, lacks or types differently.
@@ -30,17 +41,17 @@ def schema_drift(current: DataFrame, landing: DataFrame, date_col: str = DEFAULT
     return landing.where(is_iso_date(F.col(date_col))).select(date_col).distinct().select(date_col, F.inline(found))
 
 
-def _uneven_values(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _uneven_values(old: DataFrame, new: DataFrame, keys: Sequence[str], parts: int) -> tuple[DataFrame, DataFrame]:
     """For two frames with the same columns: the keys and which side has them, and the column values of those keys
     whose rows are not the same on both sides.
 
-    Keys with equal rows are dropped before any value is shuffled. Values are never gathered: each is marked with
-    the sides that have it, so a key with very many rows is reduced before it meets in one task.
+    Rows are shuffled once, by key. Values are never gathered: each is marked with the sides that have it, so a key
+    with very many rows needs no long list.
     """
     columns = [c for c in old.columns if c not in keys]
     marks = {"old": F.max("old").alias("old"), "new": F.max("new").alias("new")}
     sides = old.select("*", F.lit(1).alias("old"), F.lit(0).alias("new")).union(new.select("*", F.lit(0).alias("old"), F.lit(1).alias("new")))
-    rows = sides.groupBy(*old.columns).agg(*marks.values())
+    rows = sides.repartition(parts, *keys).groupBy(*old.columns).agg(*marks.values())
     uneven = rows.where("old <> new").select(*keys).distinct()
     values = F.array(*(F.struct(F.lit(i).alias("place"), F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value")) for i, c in enumerate(columns)))
     values = rows.join(uneven, list(keys), "left_semi").select(*keys, F.inline(values), "old", "new")
@@ -56,7 +67,7 @@ def column_changes(before: DataFrame, after: DataFrame, key: str = "ID") -> Data
     for df in align(before, after):
         columns = [c for c in df.columns if c.lower() != key.lower()]
         sides.append(df.where(F.col(key).isNotNull()).select(F.col(key).alias("__key"), *(F.col(f"`{c}`").cast("string").alias(c) for c in columns)))
-    keys, values = _uneven_values(*sides, ["__key"])
+    keys, values = _uneven_values(*sides, ["__key"], partitions_for(before, after))
     some = F.col("value").isNotNull().cast("int")
     changes = values.groupBy("__key", "column_name").agg(
         (F.max("old") + F.max("new") == 2).alias("both"),
@@ -83,11 +94,11 @@ def feed_differences(old: DataFrame, new: DataFrame, key: str = "ID", date_col:
     shared = [c for c in old.columns if c.lower() in names and c.lower() not in (key.lower(), date_col.lower())]
     keys, sides = [date_col, key], []
     dates = [df.where(is_iso_date(F.col(date_col))).select(date_col).distinct() for df in (old, new)]
-    both = dates[0].join(dates[1], date_col, "left_semi")
+    both = F.broadcast(dates[0].join(dates[1], date_col, "left_semi"))  # one row a date; else all rows of a date would meet in one task
     for df in (old, new):
         texts = (F.col(f"`{c if df is old else names[c.lower()]}`").cast("string").alias(c) for c in shared)
         sides.append(df.where(F.col(key).isNotNull()).join(both, date_col, "left_semi").select(*keys, *texts))
-    _, values = _uneven_values(*sides, keys)
+    _, values = _uneven_values(*sides, keys, partitions_for(old, new))
     place = F.when(F.col("old") != F.col("new"), F.struct("place", "column_name"))
     found = values.groupBy(*keys).agg(F.max("old").alias("old"), F.max("new").alias("new"), F.array_sort(F.collect_set(place)).alias("differ"))
     outcome = F.when(F.col("new") == 0, "old_only").when(F.col("old") == 0, "new_only").otherwise("differs")

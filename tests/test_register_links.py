@@ -4,7 +4,9 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from snapmerge.operators import reviews
 from snapmerge.operators.keys import candidate_keys
 from snapmerge.operators.linked import linked_groups
 from snapmerge.operators.reviews import backfill_differences, feed_differences, rows_as_of
@@ -128,3 +130,15 @@ def test_feed_differences_by_date_and_key(spark):
     )
     day = "2024-03-15"
     assert rows(found) == [(day, 2, "differs", "NAME,FORM"), (day, 3, "old_only", None), (day, 4, "new_only", None)]
+
+
+def largest_partition(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_comparisons_use_more_partitions_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(reviews, "ROWS_PER_PARTITION", 100)
+    days = "concat('2024-0', 2 + id % 2, '-1', id % 10) AS TECHNICAL_DATE"
+    landing = spark.range(4000).selectExpr("id % 1000 AS ID", "concat('n', id) AS NAME", days)
+    found = feed_differences(landing, landing.withColumn("NAME", F.lit("x")))
+    assert found.count() >= 1000 and largest_partition(found) < 150
