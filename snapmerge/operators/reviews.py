@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapmerge.functions.dates import is_iso_date
 from snapmerge.functions.schema import align, merged_columns
-from snapmerge.operators.compare import row_differences
-from snapmerge.operators.merge import DEFAULT_DATE_COL, keep_latest
+from snapmerge.operators.merge import DEFAULT_DATE_COL
 
 ROWS_PER_PARTITION = 100_000
 
@@ -106,34 +105,29 @@ def feed_differences(old: DataFrame, new: DataFrame, key: str = "ID", date_col:
     return found.where("size(differ) > 0").select(*keys, outcome.alias("outcome"), columns.alias("differing_columns"))
 
 
-def snapshot_after(current: DataFrame, landing: DataFrame, turn: Column, key: str = "ID") -> DataFrame:
-    """``current`` after merging the change sets of ``landing`` one after the other, by rising ``turn`` text.
-
-    Rows with a NULL turn are not merged. The last change set with a key decides its rows, so no snapshot in between
-    is built.
-    """
-    rows = landing.select(*current.columns, turn.alias("__turn")).where("__turn is not null")
-    return keep_latest(rows.union(current.select("*", F.lit("").alias("__turn"))), key, "__turn").drop("__turn")
-
-
 def backfill_differences(current: DataFrame, landing: DataFrame, first_date: str, key: str = "ID", date_col: str = DEFAULT_DATE_COL) -> DataFrame:
     """Rows that a backfill of all load dates before ``first_date`` would remove from a snapshot or add to it.
 
     The snapshot is ``current`` with every date from ``first_date`` on merged into it; the backfill merges the earlier
     dates after them, so older rows replace newer ones. Returns each row held in different numbers, with
-    ``rows_before`` and ``rows_after``. Nothing is written, and only keys that the backfill brings are compared.
+    ``rows_before`` and ``rows_after``. Nothing is written, and no snapshot is built: for each key that the backfill
+    brings, the dates whose rows are held before and after it are looked up first. Rows are then joined by key and
+    date, so that a key with very many rows is spread over its dates.
     """
-    dated = landing.where(is_iso_date(F.col(date_col)))
-    late, date = F.col(date_col) < first_date, F.col(date_col)
-    brought = dated.where(late).select(F.col(key).alias("__brought")).where("__brought is not null").distinct()
-
-    def affected(df: DataFrame) -> DataFrame:
-        return df.where(F.col(key).isNotNull()).join(brought, F.col(key) == F.col("__brought"), "left_semi").union(df.where(F.col(key).isNull()))
-
-    current, dated = affected(current), affected(dated)
-    before = snapshot_after(current, dated, F.when(~late, date), key)
-    after = snapshot_after(current, dated, F.concat(F.when(late, "late ").otherwise("in time "), date), key)
-    return row_differences(before, after)
+    columns = current.columns
+    late = (F.col("__date") > "") & (F.col("__date") < first_date)
+    rows = landing.where(is_iso_date(F.col(date_col))).select(*columns, F.col(date_col).alias("__date"))
+    latest = [F.max(F.when(when, F.col("__date"))).alias(name) for name, when in (("kept", ~late), ("late", late))]
+    last = rows.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__key")).agg(*latest)
+    turns = "inline(array(struct(coalesce(kept, '') AS __held, 1L AS rows_before, 0L AS rows_after), struct(late AS __held, 0L AS rows_before, 1L AS rows_after)))"
+    held = last.where("late is not null").select("__key", F.expr(turns))
+    rows = rows.union(current.select(*columns, F.lit("").alias("__date")))
+    parts = partitions_for(current, landing)
+    keyed = rows.where(F.col(key).isNotNull()).repartition(parts, key, "__date")
+    keyed = keyed.join(held.repartition(parts, "__key", "__held"), (F.col(key) == F.col("__key")) & (F.col("__date") == F.col("__held")))
+    unkeyed = rows.where(F.col(key).isNull()).select(*columns, F.when(late, 0).otherwise(1).cast("bigint").alias("rows_before"), F.lit(1).cast("bigint"))
+    counted = keyed.select(*columns, "rows_before", "rows_after").union(unkeyed).repartition(parts, *columns)
+    return counted.groupBy(*columns).agg(F.sum("rows_before").alias("rows_before"), F.sum("rows_after").alias("rows_after")).where("rows_before <> rows_after")
 
 
 def rows_as_of(current: DataFrame, landing: DataFrame, asked: DataFrame, key: str = "ID", date_col: str = DEFAULT_DATE_COL) -> DataFrame:

@@ -140,5 +140,6 @@ def test_comparisons_use_more_partitions_for_more_rows(spark, monkeypatch):
     monkeypatch.setattr(reviews, "ROWS_PER_PARTITION", 100)
     days = "concat('2024-0', 2 + id % 2, '-1', id % 10) AS TECHNICAL_DATE"
     landing = spark.range(4000).selectExpr("id % 1000 AS ID", "concat('n', id) AS NAME", days)
-    found = feed_differences(landing, landing.withColumn("NAME", F.lit("x")))
-    assert found.count() >= 1000 and largest_partition(found) < 150
+    snapshot = spark.range(1000).selectExpr("id AS ID", "concat('c', id) AS NAME")
+    for found in (backfill_differences(snapshot, landing, "2024-03-01"), feed_differences(landing, landing.withColumn("NAME", F.lit("x")))):
+        assert found.count() >= 1000 and largest_partition(found) < 150
