@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +13,27 @@ from snapmerge.functions.dates import is_iso_date
 from snapmerge.operators.merge import DEFAULT_DATE_COL, DEFAULT_KEYS
 from snapmerge.plans.bucketed import DEFAULT_BUCKETS, BucketedSnapshot
 from snapmerge.plans.catalog import Resource
-from snapmerge.plans.jobs import PUBLISHED, STAGED, ProgressLog, publish_outstanding, stage_and_publish
+from snapmerge.plans.jobs import PUBLISHED, STAGED, ProgressLog, publish_outstanding, stage_and_publish, stage_together
 from snapmerge.streaming.files import start_query
 
 
+# Rows that each task sorts, on average, when it stages several load dates in one pass; the sort stays as small for larger batches.
+STAGED_ROWS_PER_TASK = 100_000
+
+
+def _lots(row_counts: Mapping[str, int], most: int) -> list[list[str]]:
+    """The dates in ascending order, in lots of one date or of at most ``most`` rows."""
+    lots: list[list[str]] = []
+    size = 0
+    for date in sorted(row_counts):
+        size += row_counts[date]
+        if not lots or size > most:
+            lots.append([])
+            size = row_counts[date]
+        lots[-1].append(date)
+    return lots
+
+
 def apply_dates(
     spark: SparkSession,
     batch: DataFrame,
@@ -29,7 +46,8 @@ def apply_dates(
 ) -> list[str]:
     """Upsert each load date of ``batch`` into the snapshot, in ascending date order, publishing
     after every date. Rows whose date is not an ISO calendar date go to ``rejected_path``
-    instead, in a folder for each batch. Each date goes through ``stage_and_publish`` with a progress log, so
+    instead, in a folder for each batch. Where the snapshot has layers, one pass over the batch stages
+    several dates. Each date goes through ``stage_and_publish`` with a progress log, so
     a date already applied is skipped and a date stopped between staging and publishing is only
     published. A date that an earlier, different micro-batch already applied means the source
     split that date over batches; its new rows cannot be applied without repeating the date, so
@@ -40,10 +58,12 @@ def apply_dates(
         rejected.write.mode("append").parquet(rejected_path)
     else:
         rejected.write.mode("overwrite").parquet(f"{rejected_path}/batch-{batch_id}")  # a replayed batch writes the same folder
-    dates = sorted(r[0] for r in batch.where(iso).select(date_col).distinct().collect())
+    dated = batch.where(iso).select(date_col, F.spark_partition_id().alias("__task"))
+    found = dated.groupBy(date_col).agg(F.count(F.lit(1)), F.max("__task")).collect()  # one row per date
+    lots = _lots({date: n for date, n, _ in found}, STAGED_ROWS_PER_TASK * (1 + max((task for _, _, task in found), default=0)))
     log = ProgressLog(spark, log_path, resource.db.landing, resource.table)
     source = None if batch_id is None else str(batch_id)
-    for d in dates:
+    for d in sorted(date for date, _, _ in found):
         for step in (STAGED, PUBLISHED):
             earlier = log.source_of(d, step)
             if log.has(d, step) and source is not None and earlier is not None and earlier != source:
@@ -53,7 +73,10 @@ def apply_dates(
         return lambda: batch.where(F.col(date_col) == d).drop(date_col)
 
     finished = publish_outstanding(spark, resource, log)
-    return finished + [d for d in dates if stage_and_publish(spark, resource, d, changes_of(d), keys, log, source)]
+    for lot in lots:
+        stage_together(spark, resource, batch, date_col, lot, keys, log, source)
+        finished += [d for d in lot if stage_and_publish(spark, resource, d, changes_of(d), keys, log, source)]
+    return finished
 
 
 def start_landing_upsert(

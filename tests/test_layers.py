@@ -7,6 +7,7 @@ from snapmerge.plans import jobs
 from snapmerge.plans.catalog import LogicalDatabase, Resource, create_zones
 from snapmerge.plans.layers import create_layered, layers_table
 from snapmerge.sources.writers import ingest_table
+from snapmerge.streaming import landing
 from snapmerge.streaming.landing import apply_dates
 from snapmerge.workspace import unique_tag
 
@@ -58,3 +59,46 @@ def test_cycles_commits_and_batches_reach_a_layered_snapshot(spark, firm, tmp_di
         assert rows(spark.table(firm.current).where("ID = 2").select("v")) == [("b2",), ("b2",)]
     with pytest.raises(ValueError, match="layered by"):
         jobs.run_cycle(spark, "rc", "firma", "2024-03-02", ["v"], **db)
+
+
+def staged_dates(spark, resource):
+    return {r[0][7:] for r in spark.table(resource.staging).select("snapshot_layer").distinct().collect()}
+
+
+def test_one_pass_over_a_batch_stages_its_dates(spark, firm, tmp_dir, monkeypatch):
+    feed = [
+        (1, "a1", "2024-03-01"), (None, "n", "2024-03-01"), (1, "a2", "2024-03-02"), (1, "a2", "2024-03-02"),
+        (3, None, "2024-03-03"), (None, None, "2024-03-03"), (3, "x", "2024.03.03"), (3, "x", None),
+    ]
+    batch = spark.createDataFrame(feed, FEED)
+    apply = lambda: landing.apply_dates(spark, batch, firm, ["ID"], "TECHNICAL_DATE", f"{tmp_dir}/applied", f"{tmp_dir}/rejected", 0)
+    publish = jobs._publish
+
+    def stop_at_the_second(spark, resource, date):
+        if date == "2024-03-02":
+            raise RuntimeError("stopped")
+        publish(spark, resource, date)
+
+    monkeypatch.setattr(jobs, "_publish", stop_at_the_second)
+    with pytest.raises(RuntimeError, match="stopped"):
+        apply()
+    assert staged_dates(spark, firm) == {"2024-03-01", "2024-03-02", "2024-03-03"}
+    assert rows(spark.table(firm.current)) == [(None, "n"), (None, "z"), (1, "a1"), (3, "c0"), (3, "c0")]
+    monkeypatch.setattr(jobs, "_publish", publish)
+    final = [(None, None), (None, "n"), (None, "z"), (1, "a2"), (1, "a2"), (3, None)]
+    for applied in (["2024-03-02", "2024-03-03"], []):
+        assert [d for d in apply() if d > "2024-03-01"] == applied
+        assert rows(spark.table(firm.current)) == final
+
+
+def test_a_value_that_cannot_be_converted_stops_only_its_date_and_later_ones(spark, firm, tmp_dir):
+    batch = spark.createDataFrame([("1", "a1", "2024-03-01"), ("x", "b", "2024-03-02")], "ID string, v string, TECHNICAL_DATE string")
+    with pytest.raises(Exception, match="cannot convert exactly"):
+        landing.apply_dates(spark, batch, firm, ["ID"], "TECHNICAL_DATE", f"{tmp_dir}/applied", f"{tmp_dir}/rejected", 0)
+    assert rows(spark.table(firm.current)) == [(None, "z"), (1, "a1"), (3, "c0"), (3, "c0")]
+
+
+def test_large_batches_are_staged_in_lots():
+    counts = {"2024-03-02": 50, "2024-03-01": 40, "2024-03-03": 500, "2024-03-04": 10, "2024-03-05": 90}
+    assert landing._lots(counts, 100) == [["2024-03-01", "2024-03-02"], ["2024-03-03"], ["2024-03-04", "2024-03-05"]]
+    assert landing._lots({}, 100) == []
