compact_landing_files: lay out the copied rows in one scan and place each row once

Symptom: Most of compaction's time went into working out where a row belongs, and the copied rows were scanned four times.
Evidence: The write-back job took 171 of the query's 279 CPU seconds on firm tables of 1.6 million rows: a row's place was worked out again for every bit of it. One scan only found the lowest and highest texts, and another split partitions that keep a single file.
Fix: The numbers and cells behind a row's place are columns of their own. The lowest and highest values are noted while the rows are copied, and rows are only counted by place where a partition gets several files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1867 -> 1030 s, shuffle 2.76 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 13.92 -> 13.77 GB, longest task 82 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 9462 -> 4275 s, shuffle 16.47 -> 16.47 GB, spill 12.33 -> 12.59 GB, read 82.09 -> 81.20 GB, longest task 167 -> 46 s, peak JVM execution memory of a task 1913 -> 1913 MB; with hot keys, at 1 GB of input CPU 2010 -> 1058 s, shuffle 2.75 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 13.84 -> 13.69 GB, longest task 94 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,27 +57,51 @@ def compact_partitions(
     rows = spark.table(table)
     named = F.col(date_col).isin([d for d in need if d is not None]) | (F.col(date_col).isNull() if None in need else F.lit(False))
     counts = F.create_map(*(F.lit(x) for d, n in need.items() for x in (d or "", n)))
-    rows.where(named).withColumn("__files", counts[F.coalesce(date_col, F.lit(""))]).write.parquet(f"{work_path.rstrip('/')}/{run}")
+    copied = rows.where(named).withColumn("__files", counts[F.coalesce(date_col, F.lit(""))])
+    ends = Observation()  # taken while the rows are copied, so that they need not be read again for it
+    copied.observe(ends, *_ends(lookup_columns)).write.parquet(f"{work_path.rstrip('/')}/{run}")
     log.record(run, STAGED)
-    rewritten += _rewrite(spark, table, f"{work_path.rstrip('/')}/{run}", lookup_columns, date_col)
+    rewritten += _rewrite(spark, table, f"{work_path.rstrip('/')}/{run}", lookup_columns, date_col, ends.get)
     log.record(run, PUBLISHED)
     return rewritten
 
 
-def _rewrite(spark: SparkSession, table: str, copy: str, lookup_columns: Sequence[str], date_col: str) -> int:
-    """Write the copied partitions back in one job, each file by a task of its own."""
+def _ends(lookup_columns: Sequence[str]) -> list[Column]:
+    """The lowest and the highest value of every lookup column."""
+    return [end(c).alias(f"{name}{i}") for i, c in enumerate(lookup_columns) for name, end in (("low", F.min), ("high", F.max))]
+
+
+def _rewrite(spark: SparkSession, table: str, copy: str, lookup_columns: Sequence[str], date_col: str, ends: Mapping[str, Any] | None = None) -> int:
+    """Write the copied partitions back in one job, each file by a task of its own. ``ends`` has the copy's ``_ends``, where they are known."""
     rows = spark.read.parquet(copy)
-    values = {f"__value{i}": _as_number(rows, c) for i, c in enumerate(lookup_columns)}
+    ends = ends or rows.agg(*_ends(lookup_columns)).first().asDict()
+    numbers = {f"__value{i}": _as_number(rows, c, ends[f"low{i}"], ends[f"high{i}"]) for i, c in enumerate(lookup_columns)}
     cuts = [k / (1 << _BITS) for k in range(1, 1 << _BITS)]
-    parts = rows.groupBy(date_col, "__files").agg(*(F.percentile_approx(v, cuts).alias(c) for c, v in values.items()))
+    parts = rows.groupBy(date_col, "__files").agg(*(F.percentile_approx(v, cuts).alias(f"__cuts{i}") for i, v in enumerate(numbers.values())))
     parts = parts.withColumn("__first", F.sum("__files").over(Window.orderBy(date_col)) - F.col("__files")).collect()  # one row per partition
-    kinds = ", ".join(f"{c} array<double>" for c in values)
+    kinds = ", ".join(f"__cuts{i} array<double>" for i in range(len(numbers)))
     known = spark.createDataFrame([tuple(p) for p in parts], f"__date string, __all int, {kinds}, __first bigint").drop("__all")
-    place = _interleaved([_cuts_below(F.coalesce(c, F.array().cast("array<double>")), v) for c, v in values.items()])
     spread = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c in rows.columns)), F.lit(_SPREAD))  # splits places with very many rows
-    placed = rows.join(F.broadcast(known), F.col(date_col).cast("string").eqNullSafe(F.col("__date"))).withColumn("__place", place * _SPREAD + spread)
+    # Columns of their own for the numbers and their cells: written into the place's formula, they would be worked out for every bit and cut.
+    cells = {f"__cell{i}": _cuts_below(F.coalesce(f"__cuts{i}", F.array().cast("array<double>")), F.col(v)) for i, v in enumerate(numbers)}
+    placed = rows.withColumns(numbers).join(F.broadcast(known), F.col(date_col).cast("string").eqNullSafe(F.col("__date")))
+    placed = placed.withColumns(cells).withColumn("__place", _interleaved([F.col(c) for c in cells]) * _SPREAD + spread)
+    laid = _in_files(placed) if any(p["__files"] > 1 for p in parts) else placed.withColumn("__file", F.col("__first").cast("int"))
+    laid = laid.repartitionById(sum(p["__files"] for p in parts), F.col("__file")).sortWithinPartitions(date_col, "__place", *lookup_columns)
+    view = f"compacted_{unique_tag()}"
+    laid.select(*(F.col(f"`{c}`") for c in spark.table(table).columns)).createOrReplaceTempView(view)
+    # Dynamic: the partitions without copied rows stay.
+    spark.sql(f"INSERT OVERWRITE TABLE {table} WITH ('partitionOverwriteMode' = 'dynamic') SELECT * FROM {view}")
+    spark.catalog.dropTempView(view)
+    return len(parts)
+
 
-    # The place at which each further file of a partition starts, so that its files get about equal numbers of rows.
+def _in_files(placed: DataFrame) -> DataFrame:
+    """Give each row the number of its file, where partitions have several.
+
+    This counts the rows at each place first, to find where each further file of a partition starts, so that
+    its files get about equal numbers of rows.
+    """
     counts = placed.where("__files > 1").groupBy("__date", "__files", "__place").agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.partitionBy("__date").orderBy("__place")) - F.col("n")
     file = F.floor(before * F.col("__files") / F.sum("n").over(Window.partitionBy("__date")))
@@ -84,25 +109,17 @@ def _rewrite(spark: SparkSession, table: str, copy: str, lookup_columns: Sequenc
     starts = starts.groupBy("__date").agg(F.collect_list("start").alias("__starts")).withColumnRenamed("__date", "__started")
     laid = placed.join(F.broadcast(starts), F.col("__date").eqNullSafe(F.col("__started")), "left")
     further = F.when(F.col("__starts").isNull(), 0).otherwise(F.size(F.filter("__starts", lambda start: start <= F.col("__place"))))
-    laid = laid.withColumn("__file", (F.col("__first") + further).cast("int"))
-    laid = laid.repartitionById(sum(p["__files"] for p in parts), F.col("__file")).sortWithinPartitions(date_col, "__place", *lookup_columns)
-    view = f"compacted_{unique_tag()}"
-    laid.select(*(F.col(f"`{c}`") for c in spark.table(table).columns)).createOrReplaceTempView(view)
-    # Dynamic: the partitions without copied rows stay.
-    spark.sql(f"INSERT OVERWRITE TABLE {table} WITH ('partitionOverwriteMode' = 'dynamic') SELECT * FROM {view}")
-    spark.catalog.dropTempView(view)
-    return len(parts)
+    return laid.withColumn("__file", (F.col("__first") + further).cast("int"))
 
 
-def _as_number(rows: DataFrame, column: str) -> Column:
-    """A number that rises with the column's values; of a text, the characters after the start that all values share."""
+def _as_number(rows: DataFrame, column: str, low: Any, high: Any) -> Column:
+    """A number that rises with the column's values, from ``low`` to ``high``; of a text, the characters after the start that all values share."""
     kind = rows.schema[column].dataType
     if isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType)):
         return F.unix_micros(F.col(column).cast("timestamp")).cast("double")
     if not isinstance(kind, T.StringType):
         return F.col(column).cast("double")
-    ends = rows.agg(F.min(column), F.max(column)).first()
-    shared = len(os.path.commonprefix([ends[0] or "", ends[1] or ""]))
+    shared = len(os.path.commonprefix([low or "", high or ""]))
     return F.conv(F.hex(F.rpad(F.substring(column, shared + 1, 7), 7, "\0").cast("binary")).substr(1, 14), 16, 10).cast("double")
 
 

@@ -1,17 +1,18 @@
 """Snapshots in buckets, changes in any order, compaction and comparison by checksums, against plain versions."""
 
 import os
+import re
 from collections import Counter
 
 import pytest
-from conftest import rows
+from conftest import plan_text, rows
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from snapmerge.functions.dates import is_iso_date
 from snapmerge.operators.compare import row_differences, table_differences
 from snapmerge.operators.merge import upsert
-from snapmerge.plans import bucketed
+from snapmerge.plans import bucketed, compaction
 from snapmerge.plans.bucketed import BucketedSnapshot, publish_dates
 from snapmerge.plans.catalog import LogicalDatabase, Resource, create_zones
 from snapmerge.plans.compaction import compact_partitions
@@ -172,6 +173,34 @@ def test_compaction_takes_no_more_jobs_for_more_partitions(spark, tmp_dir):
     assert 0 < jobs[1] < jobs[0] + 5
 
 
+def test_compaction_lays_rows_out_in_one_scan(spark, tmp_dir, monkeypatch):
+    firma = new_table(spark, tmp_dir)
+    feed = [(1, "J1", "2024-03-01"), (1, "J1", "2024-03-01"), (None, None, "2024-03-01"), (2, "", "2024-03-02"), (None, "J3", None), (3, None, None)]
+    feed = spark.createDataFrame(feed, "ID long, code string, TECHNICAL_DATE string")
+    plans = []
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    def keep_plan(catalog, view):
+        plans.append(plan_text(spark.table(view)))
+
+    monkeypatch.setattr(type(spark.catalog), "dropTempView", keep_plan)
+    for stopped in (False, True):
+        feed.repartition(3).write.mode("append").partitionBy("TECHNICAL_DATE").format("parquet").saveAsTable(firma.landing)
+        feed.repartition(3).write.mode("append").partitionBy("TECHNICAL_DATE").format("parquet").saveAsTable(firma.landing)
+        if stopped:  # after copying: the next run finishes from the copy
+            with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+                patch.setattr(compaction, "_rewrite", stop)
+                compact_partitions(spark, firma.landing, ["ID", "code"], f"{tmp_dir}/work")
+        assert compact_partitions(spark, firma.landing, ["ID", "code"], f"{tmp_dir}/work") == 3
+        so_far = feed.union(feed) if not stopped else feed.union(feed).union(feed).union(feed)
+        assert row_differences(so_far, spark.read.table(firma.landing).select(*feed.columns)).isEmpty()
+    for plan in plans:
+        assert len(re.findall(r"^\(\d+\) Scan parquet", plan, re.M)) == 1
+        assert plan.count("size(filter(") == 2  # once for each lookup column
+
+
 def test_checksums_find_every_difference(spark):
     before = spark.range(500).selectExpr("nullif(id % 300, 7) as ID", "cast(id % 300 as string) as v")
     extra = spark.createDataFrame([(4, "4"), (None, "new"), (900, None)], "ID long, v string")
