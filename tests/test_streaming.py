@@ -3,6 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from snapmerge.plans.catalog import LogicalDatabase, Resource, create_zones
+from snapmerge.plans.layers import create_layered
 from snapmerge.sources.writers import overwrite_table
 from snapmerge.streaming import start_extract_ingest, start_landing_upsert, start_pipeline_stream
 from snapmerge.workspace import unique_tag
@@ -64,6 +65,20 @@ def test_landing_stream_applies_each_date_once_in_order(spark, tmp_dir):
     assert [tuple(r) for r in rejected.collect()] == [(2, "bad", "2024.03.03")]
 
 
+def test_landing_stream_stages_the_dates_of_a_batch_together(spark, tmp_dir):
+    db = LogicalDatabase("rc", f"l{unique_tag()}_")
+    create_zones(spark, db, tmp_dir)
+    res = Resource(db, "firma")
+    create_layered(spark, res, spark.createDataFrame([(1, "a0"), (None, "z")], "ID long, v string"))
+    batch = [(1, "a1", "2024-03-01"), (None, "n", "2024-03-01"), (1, "a2", "2024-03-02"), (2, "b", "2024-03-03")]
+    batch = spark.createDataFrame(batch, "ID long, v string, TECHNICAL_DATE string")
+    batch.coalesce(1).write.parquet(f"{tmp_dir}/src")
+    for _ in range(2):  # the restart finds nothing new
+        start_landing_upsert(spark, f"{tmp_dir}/src", batch.schema, res, f"{tmp_dir}/ckpt").awaitTermination()
+        assert rows(spark.table(res.current)) == [(None, "n"), (None, "z"), (1, "a2"), (2, "b")]
+    assert spark.read.table(res.staging).count() == 4
+
+
 def test_landing_stream_fails_when_a_date_is_split_over_batches(spark, tmp_dir):
     import pytest
     from pyspark.errors import StreamingQueryException
